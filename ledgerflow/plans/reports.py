@@ -349,3 +349,119 @@ def run_duplicate_expense_groups(spark: SparkSession, root: str) -> DataFrame:
 def run_month_dashboard(spark: SparkSession, root: str, year: int = 2024, month: int = 3,
                         category: str | None = "Food") -> DataFrame:
     return month_dashboard(_ledger(spark, root), year, month, category)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of the same reports over a table named expense_ledger,
+# used by the tests to check the DataFrame plans against an independent engine.
+
+_EXACT = "CAST(cost AS DECIMAL(30,12))"
+
+CATEGORY_TOTALS_SQL = f"""
+SELECT category, CAST(SUM({_EXACT}) AS DOUBLE) AS total_cost
+FROM expense_ledger GROUP BY category
+"""
+
+MONTHLY_TOTAL_SQL = f"""
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(SUM({_EXACT}) AS DOUBLE) AS total_cost
+FROM expense_ledger GROUP BY 1, 2
+"""
+
+MONTHLY_CATEGORY_TOTALS_SQL = f"""
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, category,
+       CAST(SUM({_EXACT}) AS DOUBLE) AS total_cost
+FROM expense_ledger GROUP BY 1, 2, 3
+"""
+
+MONTHLY_SUMMARY_SQL = f"""
+WITH cats AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, category,
+         SUM({_EXACT}) AS total
+  FROM expense_ledger GROUP BY 1, 2, 3
+), both_levels AS (
+  SELECT year, month, category, total FROM cats
+  UNION ALL
+  SELECT year, month, 'TOTAL', SUM(total) FROM cats GROUP BY 1, 2
+)
+SELECT year, month, category, '$' || CAST(CAST(ROUND(total, 2) AS DECIMAL(38,2)) AS VARCHAR) AS total_text
+FROM both_levels
+"""
+
+CATEGORY_SHARE_SQL = f"""
+WITH cats AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, category,
+         CAST(SUM({_EXACT}) AS DOUBLE) AS total_cost
+  FROM expense_ledger GROUP BY 1, 2, 3
+)
+SELECT year, month, category, total_cost,
+       100.0 * total_cost / SUM(total_cost) OVER (PARTITION BY year, month) AS percent
+FROM cats
+"""
+
+CATEGORY_SHARE_ALL_TIME_SQL = f"""
+WITH cats AS (
+  SELECT category, CAST(SUM({_EXACT}) AS DOUBLE) AS total_cost FROM expense_ledger GROUP BY 1
+)
+SELECT category, total_cost, 100.0 * total_cost / SUM(total_cost) OVER () AS percent FROM cats
+"""
+
+PERIOD_KEY_SQL = """
+SELECT id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       strftime(date, '%Y-%m') AS period
+FROM expense_ledger
+"""
+
+PERIOD_LABEL_SQL = """
+SELECT DISTINCT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       'Expense Distribution - ' || strftime(date, '%B %Y') AS label
+FROM expense_ledger
+UNION ALL
+SELECT NULL, NULL, 'Expense Distribution'
+"""
+
+DISPLAY_PROJECTION_SQL = """
+SELECT id, description, category, cost, strftime(date, '%Y-%m-%d') AS date FROM expense_ledger
+"""
+
+LEDGER_ROWS_SQL = "SELECT id, cost, date, category, description FROM expense_ledger"
+
+GROCERIES_COSTS_SQL = "SELECT id, cost FROM expense_ledger WHERE description = 'Groceries'"
+
+COSTS_BELOW_1000_SQL = "SELECT id, cost, date, category, description FROM expense_ledger WHERE cost < 1000"
+
+REPEATED_ENTRY_COUNT_SQL = """
+SELECT CAST(COUNT(*) AS BIGINT) AS n FROM expense_ledger
+WHERE cost = 30.0 AND date = DATE '2025-02-26' AND category = 'Entertainment'
+  AND description = 'Concurrent test'
+"""
+
+DUPLICATE_GROUPS_SQL = """
+SELECT cost, date, category, description, CAST(COUNT(*) AS BIGINT) AS n, MIN(id) AS min_id, MAX(id) AS max_id
+FROM expense_ledger GROUP BY cost, date, category, description HAVING COUNT(*) >= 2
+"""
+
+WITHOUT_GROCERIES_SQL = """
+SELECT id, cost, date, category, description FROM expense_ledger
+WHERE description IS NULL OR description <> 'Groceries'
+"""
+
+MARCH_2024_FOOD_DASHBOARD_SQL = f"""
+WITH m AS (SELECT * FROM expense_ledger WHERE date >= DATE '2024-03-01' AND date < DATE '2024-04-01'),
+cats AS (SELECT category, SUM({_EXACT}) AS total FROM m GROUP BY category)
+SELECT 'listing' AS section, id, description, category, cost, strftime(date, '%Y-%m-%d') AS date,
+       CAST(NULL AS DOUBLE) AS total_cost, CAST(NULL AS DOUBLE) AS percent, CAST(NULL AS VARCHAR) AS total_text
+FROM m WHERE category = 'Food'
+UNION ALL
+SELECT 'share', NULL, NULL, category, NULL, NULL, CAST(total AS DOUBLE),
+       100.0 * CAST(total AS DOUBLE) / SUM(CAST(total AS DOUBLE)) OVER (), NULL
+FROM cats
+UNION ALL
+SELECT 'summary', NULL, NULL, category, NULL, NULL, NULL, NULL,
+       '$' || CAST(CAST(ROUND(total, 2) AS DECIMAL(38,2)) AS VARCHAR)
+FROM cats
+UNION ALL
+SELECT 'summary', NULL, NULL, 'TOTAL', NULL, NULL, NULL, NULL,
+       '$' || CAST(CAST(ROUND(COALESCE(SUM(total), 0), 2) AS DECIMAL(38,2)) AS VARCHAR)
+FROM cats
+"""

@@ -516,3 +516,28 @@ def run_summary_request_answers(spark, root):
     session.prepare(spark)
     periods = summary_period(Q.read_requests(spark, root, "summary_requests"))
     return summary_answers(periods, ledger_month_sums(snapshot(spark, root)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements for the jobs that need no JSON parsing, over tables
+# named as the logs; the tests check the DataFrame plans against them.
+
+LOOKUP_ANSWERS_SQL = """
+WITH l AS (SELECT DISTINCT seq, expense_id FROM expense_lookups)
+SELECT l.seq, l.expense_id, e.id IS NOT NULL AS found, e.cost, e.date, e.category, e.description
+FROM l LEFT JOIN expense_ledger e ON e.id = l.expense_id
+"""
+
+DELETE_OUTCOMES_SQL = """
+WITH d AS (SELECT DISTINCT seq, expense_id FROM expense_deletes),
+first_delete AS (SELECT expense_id, MIN(seq) AS s FROM d GROUP BY expense_id)
+SELECT d.seq, d.expense_id,
+       CASE WHEN d.seq = f.s AND d.expense_id IN (SELECT id FROM expense_ledger)
+            THEN 'deleted' ELSE 'not_found' END AS status
+FROM d JOIN first_delete f USING (expense_id)
+"""
+
+LEDGER_AFTER_DELETES_SQL = """
+SELECT id, cost, date, category, description FROM expense_ledger
+WHERE id NOT IN (SELECT expense_id FROM expense_deletes)
+"""
