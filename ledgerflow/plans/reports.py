@@ -465,3 +465,15 @@ SELECT 'summary', NULL, NULL, 'TOTAL', NULL, NULL, NULL, NULL,
        '$' || CAST(CAST(ROUND(COALESCE(SUM(total), 0), 2) AS DECIMAL(38,2)) AS VARCHAR)
 FROM cats
 """
+
+
+def run_month_total(spark: SparkSession, root: str, year: int = 2024, month: int = 3) -> DataFrame:
+    return month_total(_ledger(spark, root), year, month)
+
+
+def run_month_summary(spark: SparkSession, root: str, year: int = 2024, month: int = 3) -> DataFrame:
+    return month_summary(_ledger(spark, root), year, month)
+
+
+def run_filter_category(spark: SparkSession, root: str, category: str = "Food") -> DataFrame:
+    return filter_category(_ledger(spark, root), category)
