@@ -82,9 +82,17 @@ def marker(value: Column) -> Column:
     return F.when(text.isin(*[_MARK + k for k in _NONFINITE]), F.substring(text, 2, 16))
 
 
-def kind(value: Column, value_marker: Column) -> Column:
-    """JSON kind of a variant: absent, null, number, string, boolean, array, object."""
-    t = F.schema_of_variant(value)
+def type_name(value: Column) -> Column:
+    """Spark's type name of a variant value ('STRING', 'OBJECT<...>', 'VOID', ...)."""
+    return F.schema_of_variant(value)
+
+
+def kind(value: Column, value_marker: Column, value_type: Column | None = None) -> Column:
+    """JSON kind of a variant: absent, null, number, string, boolean, array, object.
+
+    ``value_type`` is :func:`type_name` of the value when already computed.
+    """
+    t = F.schema_of_variant(value) if value_type is None else value_type
     return (
         F.when(value.isNull(), F.lit(ABSENT))
         .when(F.is_variant_null(value), F.lit(NULL))

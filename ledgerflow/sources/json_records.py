@@ -44,8 +44,12 @@ def _record_fields(df: DataFrame, record: str) -> DataFrame:
         *keep, *[J.field(F.col(record), k).alias(f"_f_{k}") for k in RECORD_KEYS]
     )
     kinds = fields.select(
-        "*", *[J.marker(F.col(f"_f_{k}")).alias(f"_m_{k}") for k in RECORD_KEYS]
-    ).select("*", *[J.kind(F.col(f"_f_{k}"), F.col(f"_m_{k}")).alias(f"{k}_kind") for k in RECORD_KEYS])
+        "*",
+        *[J.marker(F.col(f"_f_{k}")).alias(f"_m_{k}") for k in RECORD_KEYS],
+        *[J.type_name(F.col(f"_f_{k}")).alias(f"_t_{k}") for k in RECORD_KEYS],
+    ).select(
+        "*", *[J.kind(F.col(f"_f_{k}"), F.col(f"_m_{k}"), F.col(f"_t_{k}")).alias(f"{k}_kind") for k in RECORD_KEYS]
+    )
     values = []
     for k in RECORD_KEYS:
         v, kd, m = F.col(f"_f_{k}"), F.col(f"{k}_kind"), F.col(f"_m_{k}")
@@ -55,7 +59,7 @@ def _record_fields(df: DataFrame, record: str) -> DataFrame:
         if k == "description":
             values.append(J.text(v, kd, m).alias("description_json"))
     out = kinds.select("*", *values)
-    return out.drop(*[f"_f_{k}" for k in RECORD_KEYS], *[f"_m_{k}" for k in RECORD_KEYS])
+    return out.drop(*[f"_{p}_{k}" for k in RECORD_KEYS for p in "fmt"])
 
 
 def parse_records(df: DataFrame, body: str = "body") -> DataFrame:
