@@ -351,11 +351,11 @@ def run_month_dashboard(spark: SparkSession, root: str, year: int = 2024, month:
     return month_dashboard(_ledger(spark, root), year, month, category)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain SQL
 # Plain SQL statements of the same reports over a table named expense_ledger,
 # used by the tests to check the DataFrame plans against an independent engine.
 
-_EXACT = "CAST(cost AS DECIMAL(30,12))"
+_EXACT = "CAST(cost AS DECIMAL(38,12))"
 
 CATEGORY_TOTALS_SQL = f"""
 SELECT category, CAST(SUM({_EXACT}) AS DOUBLE) AS total_cost

@@ -518,7 +518,7 @@ def run_summary_request_answers(spark, root):
     return summary_answers(periods, ledger_month_sums(snapshot(spark, root)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain SQL
 # Plain SQL statements for the jobs that need no JSON parsing, over tables
 # named as the logs; the tests check the DataFrame plans against them.
 

@@ -74,7 +74,10 @@ def rule_violation() -> "F.Column":
             F.col("id").isNull() | cost.isNull() | F.col("date").isNull() | F.col("category").isNull(),
             F.lit(S.NULL_COLUMN),
         )
-        .when(~rules.check_cost(F.when(~F.isnan(cost), cost)), F.lit(S.COST_NOT_POSITIVE))
+        .when(
+            ~F.coalesce((cost > 0) & ~F.isnan(cost) & (cost != F.lit(float("inf"))), F.lit(False)),
+            F.lit(S.COST_NOT_POSITIVE),
+        )
         .when(~rules.check_category(F.col("category")), F.lit(S.INVALID_CATEGORY))
         .when(F.col("_id_rows") > 1, F.lit(S.DUPLICATE_ID))
     )

@@ -84,3 +84,25 @@ def test_currency_text_rounds_half_up(spark):
     from ledgerflow.functions import money
     got = [r[0] for r in df.select(money.currency_text(F.col("x"))).collect()]
     assert got == ["$2.68", "$0.50", "$1234.50", "$99999999.99", "$0.01"]
+
+
+def test_ledger_table_rules(spark):
+    import datetime as dt
+    from ledgerflow.sources import ledger as L
+
+    d = dt.date(2025, 1, 1)
+    # Made-up ledger rows, each breaking at most one table rule.
+    rows = [
+        (1, 5.0, d, "Food", None), (2, 1e19, d, "Food", ""), (3, float("nan"), d, "Food", "x"),
+        (4, 0.0, d, "Food", "x"), (5, 5.0, d, "food", "x"), (6, 5.0, d, "Food", "x"),
+        (6, 6.0, d, "Food", "y"), (7, float("inf"), d, "Gas", None), (None, 1.0, d, "Gas", None),
+        (8, 0.001, d, "Rent/Mortgage", " Groceries "), (9, 99999999.99, d, "Other", "Café"),
+    ]
+    df = spark.createDataFrame(rows, "id long, cost double, date date, category string, description string")
+    got = {(r.id, r.cost if r.cost == r.cost else "nan"): r.reason for r in L.check_rules(df).collect()}
+    assert got == {
+        (1, 5.0): None, (2, 1e19): None, (3, "nan"): "cost_not_positive", (4, 0.0): "cost_not_positive",
+        (5, 5.0): "invalid_category", (6, 5.0): "duplicate_id", (6, 6.0): "duplicate_id",
+        (7, float("inf")): "cost_not_positive", (None, 1.0): "null_column", (8, 0.001): None,
+        (9, 99999999.99): None,
+    }
