@@ -76,9 +76,15 @@ def field(value: Column, key: str) -> Column:
     return F.variant_get(value, f"$.{key}", "variant")
 
 
-def marker(value: Column) -> Column:
-    """The non-finite literal a marker string stands for ('NaN', ...), else NULL."""
-    text = F.try_variant_get(value, "$", "string")
+def marker(value: Column, value_type: Column | None = None) -> Column:
+    """The non-finite literal a marker string stands for ('NaN', ...), else NULL.
+
+    With ``value_type`` (see :func:`type_name`) only strings are decoded.
+    """
+    if value_type is None:
+        text = F.try_variant_get(value, "$", "string")
+    else:
+        text = F.when(value_type == "STRING", F.variant_get(value, "$", "string"))
     return F.when(text.isin(*[_MARK + k for k in _NONFINITE]), F.substring(text, 2, 16))
 
 
@@ -112,18 +118,18 @@ def number(value: Column, value_kind: Column, value_marker: Column) -> Column:
         .when(value_marker == "Infinity", F.lit(float("inf")))
         .when(value_marker == "-Infinity", F.lit(float("-inf")))
     )
-    return F.when(value_kind == NUMBER, F.coalesce(nonfinite, F.try_variant_get(value, "$", "double")))
+    return F.when(value_kind == NUMBER, F.coalesce(nonfinite, F.variant_get(value, "$", "double")))
 
 
 def string(value: Column, value_kind: Column) -> Column:
     """Decoded text of a string-kind variant, else NULL."""
-    return F.when(value_kind == STRING, F.try_variant_get(value, "$", "string"))
+    return F.when(value_kind == STRING, F.variant_get(value, "$", "string"))
 
 
 def text(value: Column, value_kind: Column, value_marker: Column) -> Column:
     """A field as text: strings decoded, other values as their JSON text."""
     return (
-        F.when(value_kind == STRING, F.try_variant_get(value, "$", "string"))
+        F.when(value_kind == STRING, F.variant_get(value, "$", "string"))
         .when(value_kind.isin(ABSENT, NULL), F.lit(None).cast("string"))
         .when(value_marker.isNotNull(), value_marker)
         .otherwise(F.to_json(value))

@@ -44,9 +44,9 @@ def _record_fields(df: DataFrame, record: str) -> DataFrame:
         *keep, *[J.field(F.col(record), k).alias(f"_f_{k}") for k in RECORD_KEYS]
     )
     kinds = fields.select(
-        "*",
-        *[J.marker(F.col(f"_f_{k}")).alias(f"_m_{k}") for k in RECORD_KEYS],
-        *[J.type_name(F.col(f"_f_{k}")).alias(f"_t_{k}") for k in RECORD_KEYS],
+        "*", *[J.type_name(F.col(f"_f_{k}")).alias(f"_t_{k}") for k in RECORD_KEYS]
+    ).select(
+        "*", *[J.marker(F.col(f"_f_{k}"), F.col(f"_t_{k}")).alias(f"_m_{k}") for k in RECORD_KEYS]
     ).select(
         "*", *[J.kind(F.col(f"_f_{k}"), F.col(f"_m_{k}"), F.col(f"_t_{k}")).alias(f"{k}_kind") for k in RECORD_KEYS]
     )
