@@ -149,8 +149,12 @@ def parse_bulk(batches: DataFrame) -> DataFrame:
 
 
 def batch_explode(parsed: DataFrame) -> DataFrame:
-    out = ["element_kind"] + R.RAW_COLUMNS
-    return parsed.filter(F.col("pos").isNotNull()).select("seq", F.col("pos").cast("int").alias("pos"), *out)
+    """Elements in array order; field columns only for object elements."""
+    obj = F.col("element_kind") == J.OBJECT
+    return parsed.filter(F.col("pos").isNotNull()).select(
+        "seq", F.col("pos").cast("int").alias("pos"), "element_kind",
+        *[F.when(obj, F.col(c)).alias(c) for c in R.RAW_COLUMNS],
+    )
 
 
 def bulk_row_dispositions(parsed: DataFrame) -> DataFrame:

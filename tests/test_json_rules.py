@@ -151,3 +151,30 @@ def test_form_rules(spark):
     )
     got = {r.seq: r.reason for r in P.validate_forms(df).collect()}
     assert got == {r[0]: r[-1] for r in rows}
+
+
+def test_batch_element_kinds(spark):
+    # Made-up batch body with one element of every JSON kind.
+    body = '[{"cost": "3", "date": 5, "category": null, "description": [1]}, null, 1.5, "s", true, [1], {}]'
+    df = spark.createDataFrame([(1, dt.datetime(2025, 1, 1), body)], "seq long, received_at timestamp, body string")
+    rows = {r.pos: r for r in P.batch_explode(P.parse_bulk(df)).collect()}
+    assert [rows[i].element_kind for i in range(7)] == ["object", "null", "number", "string", "boolean", "array", "object"]
+    first = rows[0]
+    assert (first.cost_kind, first.cost_text, first.date_kind, first.date_num) == ("string", "3", "number", 5.0)
+    assert (first.category_kind, first.description_kind) == ("null", "array")
+    assert rows[6].cost_kind == "absent" and rows[1].cost_kind is None
+
+
+def test_field_checks_are_independent(spark, judged):
+    df = spark.createDataFrame(
+        [(i, dt.datetime(2025, 1, 1), b) for i, (b, _) in enumerate(BODIES)], "seq long, received_at timestamp, body string"
+    )
+    flags = {r.seq: r for r in P.post_field_checks(P.parse_posts(df)).collect()}
+    # Negative cost: only the cost flag fails.
+    assert (flags[1].has_required, flags[1].description_ok, flags[1].date_ok, flags[1].cost_ok, flags[1].category_ok) == (
+        True, True, True, False, True,
+    )
+    # Absent description counts as '' and fails; everything else passes.
+    assert flags[7].description_ok is False and flags[7].date_ok and flags[7].cost_ok
+    # Malformed bodies have no row.
+    assert 29 not in flags and 34 not in flags
