@@ -122,3 +122,25 @@ def test_ids_follow_arrival_order(scenario):
     ordered = sorted(rows, key=lambda x: (x.seq, x.pos))
     start = max(scenario["r"].ledger.select(F.max("id")).first()[0], 0)
     assert [x.id for x in ordered] == list(range(start + 1, start + 1 + len(rows)))
+
+
+def test_summary_answers_match_text_periods(spark):
+    """Month and year are matched as text: '3' and '03' mean March, ' 3' or '3.0' nothing."""
+    root = sf_dir("0.01")
+    ledger = P.snapshot(spark, root)
+    rows = [(r.cost, r.date, r.category) for r in ledger.collect()]
+    summaries = Q.read_requests(spark, root, "summary_requests")
+    got = {r.seq: r for r in P.run_summary_request_answers(spark, root).collect()}
+    for req in summaries.collect():
+        answer = got[req.seq]
+        if not req.month or not req.year:
+            assert answer.status == "missing_period"
+            continue
+        mm = req.month.zfill(2)
+        totals = {}
+        for cost, date, cat in rows:
+            if f"{date.month:02d}" == mm and f"{date.year:04d}" == req.year:
+                totals[cat] = totals.get(cat, Decimal(0)) + Decimal(repr(cost))
+        assert answer.status == "ok"
+        assert [e.category for e in answer.category_totals] == sorted(totals)
+        assert abs(answer.overall_total - float(sum(totals.values(), Decimal(0)))) < 1e-6
