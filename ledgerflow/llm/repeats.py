@@ -286,12 +286,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Cut every repeated passage out of the texts of ``docs`` (doc_id, text).
 
-    Returns doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256
-    and kept, the remaining bytes.  Texts are UTF-8 bytes, null ones empty;
-    all copies of a passage go, also within one text.  doc_id is unique;
-    further columns are ignored.
+    Returns doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 (of
+    the remaining bytes), text (what remains, without characters cut in two)
+    and others, a struct of all further columns of ``docs``.  Texts are UTF-8
+    bytes, null ones empty; all copies of a passage go, also within one text.
+    doc_id is unique.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    others = F.struct(*(docs[c] for c in docs.columns if c not in ("doc_id", "text")) or [F.lit(None).alias("none")])
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), others.alias("others"))
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("starts").alias("sizes"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -312,14 +314,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = [pa.array([r[k] for r in rows], pa.int64()) for k in range(3)]
             digests = pa.array([hashlib.sha256(r[3]).hexdigest() for r in rows], pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *columns, digests, pa.array([r[3] for r in rows], pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
+                [batch.column("doc_id"), *columns, digests, pa.array([r[3].decode("utf-8", "ignore") for r in rows], pa.string()), batch.column("others")],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "others"],
             )
 
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    kind = docs.schema["others"].dataType.simpleString()
+    schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string, others {kind}"
     return docs.join(spans, "doc_id", "left").mapInArrow(cut, schema)
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove all passages of 400 bytes or more that occur more than once in the documents."""
-    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept")
+    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet")).drop("text", "others")
