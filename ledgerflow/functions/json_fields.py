@@ -22,7 +22,7 @@ _NONFINITE = {"NaN": float("nan"), "Infinity": float("inf"), "-Infinity": float(
 # ',' ']' or '}') and outside any string literal: the rest of the text must
 # split into plain characters and complete string literals.
 _BARE_NONFINITE = (
-    r"(?<=[:\[,]\s{0,64})(-?Infinity|NaN)(?=\s{0,64}[,\]}])"
+    r"([:\[,]\s*+)(-?Infinity|NaN)(?=\s*+[,\]}])"
     r'(?=(?:[^"\\]++|\\.|"(?:[^"\\]++|\\.)*+")*+$)'
 )
 
@@ -40,8 +40,10 @@ ABSENT, NULL, NUMBER, STRING, BOOLEAN, ARRAY, OBJECT = (
 def _wrap(text: Column) -> Column:
     """Spark's parser stops after the first value and ignores what follows, so
     a text is parsed inside ``[text,0]``: it holds exactly one JSON value only
-    if that array has exactly the two elements."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    if that array has exactly the two elements.  A text that closes the array
+    itself does not fit into an object, so it must parse there as well."""
+    inside = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}')))
+    return F.when(inside.isNotNull(), F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
 
 
 def _unwrap(arr: Column) -> Column:
@@ -56,7 +58,7 @@ def parse(body: Column) -> Column:
     parse only runs for texts the strict parse refused.
     """
     strict = _unwrap(_wrap(body))
-    relaxed = _unwrap(_wrap(F.regexp_replace(body, _BARE_NONFINITE, '"\\\\u0000$1"')))
+    relaxed = _unwrap(_wrap(F.regexp_replace(body, _BARE_NONFINITE, '$1"\\\\u0000$2"')))
     return F.coalesce(strict, relaxed)
 
 
@@ -65,7 +67,7 @@ def parse_into(df: DataFrame, body: str, out: str) -> DataFrame:
     strict parse runs once per row."""
     wrapped = df.select("*", _wrap(F.col(body)).alias("_wrapped"))
     strict = wrapped.select("*", _unwrap(F.col("_wrapped")).alias("_strict")).drop("_wrapped")
-    relaxed = _unwrap(_wrap(F.regexp_replace(F.col(body), _BARE_NONFINITE, '"\\\\u0000$1"')))
+    relaxed = _unwrap(_wrap(F.regexp_replace(F.col(body), _BARE_NONFINITE, '$1"\\\\u0000$2"')))
     return strict.select(
         "*", F.when(F.col("_strict").isNull(), relaxed).otherwise(F.col("_strict")).alias(out)
     ).drop("_strict")

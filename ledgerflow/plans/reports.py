@@ -159,14 +159,15 @@ def _in_month(ledger: DataFrame, year: int, month: int) -> DataFrame:
     """Rows dated in one calendar month, as a half-open date range.
 
     A range on the raw column reaches the Parquet scan as pushed filters
-    (and prunes ``ym`` folders of a stored table); ``year(date)`` would not.
+    and skips row groups; ``year(date)`` would not.  ``sources.ledger.read_month``
+    opens only the month's folder of a stored table.
     """
     first = F.make_date(F.lit(year), F.lit(month), F.lit(1))
     return ledger.filter((F.col("date") >= first) & (F.col("date") < F.add_months(first, 1)))
 
 
 _INT_TEXT = re.compile(r"^\s*[+-]?[0-9]+\s*$")
-_YEAR_TEXT = re.compile(r"^[0-9]{4}$")
+_YEAR_TEXT = re.compile(r"[0-9]{4}")
 
 
 def list_expenses(
@@ -187,7 +188,7 @@ def list_expenses(
         if not _INT_TEXT.match(month):
             raise ValueError(f"month is not an integer: {month!r}")
         m = int(month.strip())
-        if not (1 <= m <= 12) or not _YEAR_TEXT.match(year):
+        if not (1 <= m <= 12) or not _YEAR_TEXT.fullmatch(year):
             out = out.filter(F.lit(False))
         else:
             out = _in_month(out, int(year), m)
@@ -337,8 +338,8 @@ def run_filter_cost(spark: SparkSession, root: str, bound: float = 1000.0) -> Da
     return filter_cost(_ledger(spark, root), bound)
 
 
-def run_count_where(spark: SparkSession, root: str, cost: float = 30.0, date: str = "2025-02-26",
-                    category: str = "Entertainment", description: str = "Concurrent test") -> DataFrame:
+def run_count_where(spark: SparkSession, root: str, cost: float = 21.61, date: str = "2021-06-27",
+                    category: str = "Food", description: str = "Groceries") -> DataFrame:
     return count_where(_ledger(spark, root), cost, date, category, description)
 
 
@@ -432,8 +433,8 @@ COSTS_BELOW_1000_SQL = "SELECT id, cost, date, category, description FROM expens
 
 REPEATED_ENTRY_COUNT_SQL = """
 SELECT CAST(COUNT(*) AS BIGINT) AS n FROM expense_ledger
-WHERE cost = 30.0 AND date = DATE '2025-02-26' AND category = 'Entertainment'
-  AND description = 'Concurrent test'
+WHERE cost = 21.61 AND date = DATE '2021-06-27' AND category = 'Food'
+  AND description = 'Groceries'
 """
 
 DUPLICATE_GROUPS_SQL = """

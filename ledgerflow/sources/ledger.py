@@ -45,6 +45,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*S.LEDGER_COLUMNS)
 
 
+def read_month(spark: SparkSession, path: str, year: int, month: int) -> DataFrame:
+    """One month of a stored ledger table; only that month's folder is opened."""
+    stored = spark.read.schema(f"{S.LEDGER_DDL}, {PARTITION_COLUMN} INT").parquet(path)
+    return stored.where(F.col(PARTITION_COLUMN) == year * 100 + month).select(*S.LEDGER_COLUMNS)
+
+
 def create(spark: SparkSession, path: str) -> DataFrame:
     """Create an empty ledger table at ``path`` unless one is there; return its rows.
 
@@ -52,10 +58,9 @@ def create(spark: SparkSession, path: str) -> DataFrame:
     this twice gives the same result as once.
     """
     if not _exists(spark, path):
-        empty = spark.createDataFrame([], S.LEDGER_SCHEMA).withColumn(
-            PARTITION_COLUMN, F.lit(None).cast("int")
-        )
-        empty.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
+        # One file without rows in a month folder of its own carries the schema.
+        empty = spark.createDataFrame([], S.LEDGER_SCHEMA).coalesce(1)
+        empty.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{PARTITION_COLUMN}=0")
     return read_existing(spark, path)
 
 
@@ -88,20 +93,22 @@ def check_rules(ledger: DataFrame) -> DataFrame:
 
     Every row of an id that appears more than once is set aside.  The id
     count is a windowed count over rows hashed by id, so no group leaves its
-    partition.
+    partition.  Rows without an id break another rule and are spread by their
+    other columns.
     """
-    counted = ledger.withColumn("_id_rows", F.count(F.lit(1)).over(Window.partitionBy("id")))
+    spread = F.when(F.col("id").isNull(), F.xxhash64("cost", "date", "category", "description"))
+    counted = ledger.withColumn("_id_rows", F.count(F.lit(1)).over(Window.partitionBy("id", spread)))
     return counted.withColumn("reason", rule_violation()).drop("_id_rows")
 
 
 def layout(ledger: DataFrame) -> DataFrame:
     """Cluster rows by month, then category and date, for pruned reads.
 
-    Range partitioning on (ym, category, date) spreads a busy month over
-    several writers instead of funnelling it into one file.
+    Range partitioning on (ym, category, date, id) spreads a busy month, and
+    even one category's busy day, over several writers.
     """
     with_ym = ledger.withColumn(PARTITION_COLUMN, dates.year_month(F.col("date")))
-    return with_ym.repartitionByRange(PARTITION_COLUMN, "category", "date").sortWithinPartitions(
+    return with_ym.repartitionByRange(PARTITION_COLUMN, "category", "date", "id").sortWithinPartitions(
         PARTITION_COLUMN, "category", "date"
     )
 

@@ -25,10 +25,10 @@ def read_log(spark: SparkSession, root: str, name: str) -> DataFrame:
 def distinct_requests(df: DataFrame) -> DataFrame:
     """One row per ``seq``: redelivered copies collapse into one request.
 
-    Copies are identical, so which one survives does not matter; the
-    aggregation is partial per partition before the shuffle on ``seq``.
+    Copies are equal in every column, so whole rows are compared, which needs
+    no sorting; copies within a partition go before the shuffle.
     """
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
 
 
 def read_requests(spark: SparkSession, root: str, name: str) -> DataFrame:

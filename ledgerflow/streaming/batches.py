@@ -26,6 +26,14 @@ class BatchOutputs:
     def _marker(self, batch_id: int) -> str:
         return f"{self.root}/_commits/{batch_id:020d}"
 
+    def skip_committed(self, batch: DataFrame, batch_id: int) -> bool:
+        """Whether the batch was committed before; if so it is read to its end,
+        since Spark commits a batch's state only once its rows were read."""
+        if self.committed_attempt(batch_id) is None:
+            return False
+        batch.write.format("noop").mode("overwrite").save()
+        return True
+
     def committed_attempt(self, batch_id: int) -> str | None:
         path = self._Path(self._marker(batch_id))
         if not self._fs.exists(path):
@@ -49,11 +57,17 @@ class BatchOutputs:
         attempt = f"{self.root}/batch={batch_id:020d}/attempt={uuid.uuid4().hex}"
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
-        out = self._fs.create(self._Path(self._marker(batch_id)), False)
+        # Written under another name first: a marker is there whole or not at all.
+        unfinished = self._Path(f"{attempt}/marker")
+        out = self._fs.create(unfinished, False)
         try:
             out.write(bytearray(attempt.encode("utf-8")))
         finally:
             out.close()
+        marker = self._Path(self._marker(batch_id))
+        self._fs.mkdirs(marker.getParent())
+        if not self._fs.rename(unfinished, marker):
+            raise OSError(f"could not commit batch {batch_id} under {self.root}")
         return True
 
     def attempts(self) -> list[str]:

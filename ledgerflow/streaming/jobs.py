@@ -61,13 +61,16 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
-def read_log_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
+def read_log_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A request log as a stream of Parquet files, one row per seq.
 
     The log is the folder ``<folder>/<name>`` when there is one (new files
-    land there), else the single file ``<folder>/<name>.parquet``.
+    land there), else the single file ``<folder>/<name>.parquet``.  A
+    micro-batch takes all new files unless ``max_files`` limits them.
     """
-    reader = spark.readStream.schema(S.REQUEST_SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(S.REQUEST_SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     log_dir = f"{folder.rstrip('/')}/{name}"
     if L._exists(spark, log_dir):
         stream = reader.parquet(log_dir)
@@ -108,7 +111,7 @@ def add_expense_stream(spark: SparkSession, log_folder: str, ledger: DataFrame,
     ledger_max = sequence.max_id(ledger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if outputs.committed_attempt(batch_id) is not None:
+        if outputs.skip_committed(batch, batch_id):
             return
         v = session.reliable_checkpoint(P.parse_posts(batch))
         numbered = P.insert_rows(_next_base(outputs, ledger_max), P.post_inserts(v))
@@ -129,7 +132,7 @@ def bulk_expense_stream(spark: SparkSession, log_folder: str, ledger: DataFrame,
     ledger_max = sequence.max_id(ledger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if outputs.committed_attempt(batch_id) is not None:
+        if outputs.skip_committed(batch, batch_id):
             return
         parsed = session.reliable_checkpoint(P.parse_bulk(batch))
         status = P.batch_status(parsed)
@@ -154,7 +157,7 @@ def monthly_totals_stream(spark: SparkSession, log_folder: str, ledger: DataFram
     outputs = BatchOutputs(spark, f"{work_dir}/outputs")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if outputs.committed_attempt(batch_id) is not None:
+        if outputs.skip_committed(batch, batch_id):
             return
         v = session.reliable_checkpoint(P.parse_posts(batch))
         created = P.post_inserts(v)

@@ -12,13 +12,16 @@ from ledgerflow.plans import requests as P
 
 # Made-up request bodies for the test, covering the dirty shapes seen in logs.
 BODIES = [
-    ('{"cost": 15.99, "date": "2025-03-07", "category": "Food", "description": "Test Expense"}', None),
-    ('{"cost": -10.00, "date": "2025-02-23", "category": "Food", "description": "Invalid Negative Cost"}', "cost_not_positive"),
-    ('{"cost": 99999999.99, "date": "2025-02-20", "category": "Food", "description": "Very expensive meal"}', None),
-    ('{"cost": 15.75, "date": "2025-02-21", "category": "Gas", "description": ""}', "description_empty"),
-    ('{"cost": 20, "date": "2025-02-22", "category": "Entertainment", "description": "' + "A" * 300 + '"}', "description_too_long"),
-    ('{"cost": 50, "date": "2025-02-30", "category": "Food", "description": "Invalid Date"}', "invalid_date"),
-    ('{"cost": 25, "date": "2025-02-25", "category": "RandomCategory", "description": "x"}', "invalid_category"),
+    ('{"cost": 8.4, "date": "2025-06-11", "category": "Food", "description": "plum cake"}', None),
+    ('{"cost": -3.25, "date": "2025-06-12", "category": "Gas", "description": "refund"}', "cost_not_positive"),
+    ('{"cost": 71234567.89, "date": "2025-06-13", "category": "Savings", "description": "bonds"}', None),
+    ('{"cost": 9.1, "date": "2025-06-14", "category": "Utilities", "description": ""}', "description_empty"),
+    ('{"cost": 33, "date": "2025-06-15", "category": "Other", "description": "' + "k" * 140 + '"}', "description_too_long"),
+    ('{"cost": 12, "date": "2025-06-31", "category": "Food", "description": "no such day"}', "invalid_date"),
+    ('{"cost": 17, "date": "2025-06-16", "category": "Hobby", "description": "yarn"}', "invalid_category"),
+    ('{"cost": ' + " " * 70 + 'NaN, "date": "2025-06-17", "category": "Food", "description": "spaces"}', "invalid_cost"),
+    ('{"cost": 6, "date": "2025-06-18", "category": "Food", "description": "closes early"},0]', "malformed_body"),
+    ('{"cost": 6, "date": "2025-06-18", "category": "Food", "description": "closes early"},0] x', "malformed_body"),
     ('{"cost": 5, "date": "2025-3-7", "category": "Food"}', "description_empty"),
     ('{"cost": 5, "date": "2025-3-7", "category": "Food", "description": null}', "description_empty"),
     ('{"cost": 5, "date": "2025-3-7", "category": "Food", "description": " "}', None),
@@ -65,11 +68,11 @@ def test_strict_reason(judged, i):
 
 
 def test_values(judged):
-    assert judged[14].cost_value == 12.5 and judged[14].date_value == dt.date(2025, 3, 7)
-    assert judged[15].cost_value == 1000.0
-    assert judged[25].description_value == "7"
-    assert judged[26].cost_value == 2.0
-    assert judged[7].date_value == dt.date(2025, 3, 7)
+    assert judged[17].cost_value == 12.5 and judged[17].date_value == dt.date(2025, 3, 7)
+    assert judged[18].cost_value == 1000.0
+    assert judged[28].description_value == "7"
+    assert judged[29].cost_value == 2.0
+    assert judged[10].date_value == dt.date(2025, 3, 7)
 
 
 @pytest.mark.parametrize(
@@ -175,6 +178,6 @@ def test_field_checks_are_independent(spark, judged):
         True, True, True, False, True,
     )
     # Absent description counts as '' and fails; everything else passes.
-    assert flags[7].description_ok is False and flags[7].date_ok and flags[7].cost_ok
+    assert flags[10].description_ok is False and flags[10].date_ok and flags[10].cost_ok
     # Malformed bodies have no row.
-    assert 29 not in flags and 34 not in flags
+    assert 32 not in flags and 37 not in flags
