@@ -8,9 +8,9 @@ place lies below the shingle's weight.  The earliest point in each register is
 the signature.  Two bags agree in a register with a probability equal to their
 similarity.
 
-Signatures are banded.  In each bucket all texts are compared with the
-bucket's first and last text, never all with all, and pairs count only after
-an exact comparison of their bags.  Equal texts are merged before.
+Signatures are banded.  In each bucket all texts are compared with the few
+that meet the most others, never all with all, and pairs count only after an
+exact comparison of their bags.  Equal texts are merged before.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow_text import blocks, mix, shingles, word_hashes
@@ -30,6 +30,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 21, 3
 REGISTERS = BANDS * ROWS
+HUBS = 8
 _ROW_BITS = np.uint64(14)
 
 
@@ -124,12 +125,23 @@ def sign_documents(docs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of each bucket's members with its first and last member."""
-    members = texts.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    buckets = members.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    ends = F.explode(F.array("first", "last")).alias("other")
-    met = members.join(reliable_checkpoint(buckets), ["band", "key"]).select("doc_id", ends).where("doc_id != other")
-    return met.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    """Distinct pairs (a < b) of each bucket's members with its hubs.
+
+    Hubs are the members that meet the most texts over all bands.  The original
+    that many copies were edited from is one, even where two copies differ too
+    much to link with each other.  A bucket of up to HUBS + 1 texts is compared
+    all with all; a larger one makes HUBS pairs per text.
+    """
+    bucket = ["band", "key"]
+    members = texts.select("doc_id", F.posexplode("bands").alias(*bucket))
+    sizes = members.groupBy(*bucket).agg(F.count("*").alias("size")).where("size > 1")
+    members = reliable_checkpoint(members.join(sizes, bucket))
+    reach = members.groupBy("doc_id").agg(F.sum("size").alias("reach"))
+    by_reach = Window.partitionBy(*bucket).orderBy(F.desc("reach"), "doc_id")
+    hubs = members.join(reach, "doc_id").withColumn("rank", F.row_number().over(by_reach)).where(F.col("rank") <= HUBS)
+    hubs = reliable_checkpoint(hubs.select(*bucket, F.col("doc_id").alias("hub")))
+    met = members.join(hubs, bucket).where("doc_id != hub")
+    return met.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:

@@ -70,6 +70,20 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == dict(enumerate(label))
 
 
+def test_copies_link_through_their_original(spark):
+    """Edited copies differ too much from each other; only the original in their midst joins them."""
+    base, rng = words(7, 200), random.Random(5)
+    texts = []
+    for k in range(60):
+        copy = list(base)
+        for at in rng.sample(range(10, 190, 10), 3 if k != 30 else 0):
+            copy[at] = f"edit{k}x{at}"
+        texts.append(" ".join(copy))
+    assert similarity(texts[0], texts[1]) < 0.8 <= similarity(texts[0], texts[30])
+    found = near_dedup.near_duplicate_classes(documents(spark, texts)).collect()
+    assert {r.class_id for r in found} == {0}
+
+
 def test_bag_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     shingle = rng.integers(0, 2**62, 300, np.uint64)
