@@ -45,6 +45,17 @@ def exact_sum(cost: Column) -> Column:
     return F.sum(exact(cost))
 
 
+def total(cost: Column) -> Column:
+    """Sum of costs as a DOUBLE, for costs of any size.
+
+    The part of each cost that fits a decimal is summed exactly; what that
+    leaves over (digits after the twelfth place, huge costs) is summed beside it.
+    """
+    fitting = cost.try_cast("decimal(28,12)")
+    rest = cost - F.coalesce(fitting.cast("double"), F.lit(0.0))
+    return F.coalesce(F.sum(fitting).cast("double"), F.lit(0.0)) + F.sum(rest)
+
+
 def currency_text(amount: Column) -> Column:
     """'$' and the amount rounded half up to two decimals, no separators."""
     return F.concat(F.lit("$"), F.round(amount.cast(MONEY_SUM_TYPE), 2).cast("decimal(38,2)").cast("string"))

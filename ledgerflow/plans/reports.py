@@ -32,7 +32,7 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def category_totals(ledger: DataFrame) -> DataFrame:
     """Total per category over every date (the all-time distribution)."""
-    return ledger.groupBy("category").agg(money.exact_sum(F.col("cost")).cast("double").alias("total_cost"))
+    return ledger.groupBy("category").agg(money.total(F.col("cost")).alias("total_cost"))
 
 
 def _month_category_sums(ledger: DataFrame) -> DataFrame:
@@ -44,20 +44,18 @@ def _month_category_sums(ledger: DataFrame) -> DataFrame:
 
 def monthly_category_totals(ledger: DataFrame) -> DataFrame:
     """Total per calendar month and category; categories without spend are absent."""
-    return _month_category_sums(ledger).select(
-        "year", "month", "category", F.col("total").cast("double").alias("total_cost")
-    )
+    return ledger.groupBy(*_year_month(), "category").agg(money.total(F.col("cost")).alias("total_cost"))
 
 
 def monthly_total(ledger: DataFrame) -> DataFrame:
     """Total per calendar month that has rows."""
-    return ledger.groupBy(*_year_month()).agg(money.exact_sum(F.col("cost")).cast("double").alias("total_cost"))
+    return ledger.groupBy(*_year_month()).agg(money.total(F.col("cost")).alias("total_cost"))
 
 
 def month_total(ledger: DataFrame, year: int, month: int) -> DataFrame:
     """One row: the total of one month, 0 (not NULL) when it has no rows."""
     return _in_month(ledger, year, month).agg(
-        F.coalesce(money.exact_sum(F.col("cost")), F.lit(0).cast(S.MONEY_SUM_TYPE)).cast("double").alias("total_cost")
+        F.coalesce(money.total(F.col("cost")), F.lit(0.0)).alias("total_cost")
     ).select(F.lit(year).alias("year"), F.lit(month).alias("month"), "total_cost")
 
 
@@ -80,11 +78,12 @@ def monthly_summary(ledger: DataFrame) -> DataFrame:
 
 def month_summary(ledger: DataFrame, year: int, month: int) -> DataFrame:
     """Summary table of one month; an empty month gives only TOTAL '$0.00'."""
-    rows = _in_month(ledger, year, month)
-    cats = rows.groupBy("category").agg(money.exact_sum(F.col("cost")).alias("total"))
-    total = rows.agg(
-        F.coalesce(money.exact_sum(F.col("cost")), F.lit(0).cast(S.MONEY_SUM_TYPE)).alias("total")
-    ).withColumn("category", F.lit("TOTAL"))
+    return _summary_rows(_in_month(ledger, year, month).groupBy("category").agg(money.exact_sum(F.col("cost")).alias("total")))
+
+
+def _summary_rows(cats: DataFrame) -> DataFrame:
+    """Currency text per category, and a TOTAL row over the (at most eight) category sums."""
+    total = cats.agg(F.coalesce(F.sum("total"), F.lit(0)).cast(S.MONEY_SUM_TYPE).alias("total")).withColumn("category", F.lit("TOTAL"))
     return cats.unionByName(total).select(
         "category", money.currency_text(F.col("total")).alias("total_text")
     )
@@ -109,6 +108,19 @@ def category_share_all_time(ledger: DataFrame) -> DataFrame:
     return cats.withColumn("percent", F.lit(100.0) * F.col("total_cost") / grand)
 
 
+def spending_vs_usual(ledger: DataFrame) -> DataFrame:
+    """Each month's spending per category beside the monthly average of the year before.
+
+    ``usual_cost`` is a twelfth of the sum over the 12 calendar months before
+    the month, so months without spending lower it; NULL when all 12 are empty.
+    The window runs over one row per month and category.
+    """
+    months = F.col("year") * 12 + F.col("month")
+    year_before = Window.partitionBy("category").orderBy(months).rangeBetween(-12, -1)
+    usual = monthly_category_totals(ledger).withColumn("usual_cost", F.sum("total_cost").over(year_before) / 12)
+    return usual.withColumn("percent", F.when(F.col("usual_cost") != 0, 100 * F.col("total_cost") / F.col("usual_cost")))
+
+
 def summary_documents(ledger: DataFrame) -> DataFrame:
     """One nested summary per month: sorted category totals and the overall total.
 
@@ -254,7 +266,8 @@ def month_dashboard(ledger: DataFrame, year: int, month: int, category: str | No
 
     ``section`` is 'listing' (rows of the month, narrowed by the category),
     'share' and 'summary' (per category of the whole month; the category
-    choice does not narrow them).  All three read one month-filtered scan.
+    choice does not narrow them).  Shares and summary come from one set of
+    category sums.
     """
     rows = _in_month(ledger, year, month)
     listing_rows = rows
@@ -281,7 +294,7 @@ def month_dashboard(ledger: DataFrame, year: int, month: int, category: str | No
         percent=F.lit(100.0) * F.col("total").cast("double") / month_sum,
     )
     summary = shape(
-        month_summary(ledger, year, month), "summary", category=F.col("category"), total_text=F.col("total_text"),
+        _summary_rows(cats), "summary", category=F.col("category"), total_text=F.col("total_text"),
     )
     return listing.unionByName(share).unionByName(summary)
 
@@ -305,6 +318,10 @@ def run_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     return monthly_summary(_ledger(spark, root))
 
 
+def run_spending_vs_usual(spark: SparkSession, root: str) -> DataFrame:
+    return spending_vs_usual(_ledger(spark, root))
+
+
 def run_category_share(spark: SparkSession, root: str) -> DataFrame:
     return category_share(_ledger(spark, root))
 
@@ -369,6 +386,18 @@ SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS mont
 FROM expense_ledger GROUP BY 1, 2
 """
 
+SPENDING_VS_USUAL_SQL = f"""
+WITH sums AS (
+  SELECT year(date)::INTEGER AS year, month(date)::INTEGER AS month, category, SUM({_EXACT})::DOUBLE AS total_cost
+  FROM expense_ledger GROUP BY ALL
+)
+SELECT a.year, a.month, a.category, a.total_cost, SUM(b.total_cost) / 12 AS usual_cost,
+       100 * a.total_cost / (SUM(b.total_cost) / 12) AS percent
+FROM sums a LEFT JOIN sums b ON a.category = b.category
+ AND (a.year - b.year) * 12 + a.month - b.month BETWEEN 1 AND 12
+GROUP BY a.year, a.month, a.category, a.total_cost
+"""
+
 MONTHLY_CATEGORY_TOTALS_SQL = f"""
 SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, category,
        CAST(SUM({_EXACT}) AS DOUBLE) AS total_cost

@@ -383,28 +383,34 @@ def _validated_forms(spark: SparkSession, root: str) -> DataFrame:
     return session.reliable_checkpoint(validate_forms(Q.read_requests(spark, root, "form_submissions")))
 
 
+def _parsed_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed posts for one read: only the fields a job asks for are extracted."""
+    session.prepare(spark)
+    return rules.with_values(R.parse_records(Q.read_requests(spark, root, "expense_posts")))
+
+
 def run_json_records_read(spark, root):
-    return post_records(_validated_posts(spark, root))
+    return post_records(_parsed_posts(spark, root))
 
 
 def run_date_parse(spark, root):
-    return date_parse(_validated_posts(spark, root))
+    return date_parse(_parsed_posts(spark, root))
 
 
 def run_date_from_epoch(spark, root):
-    return date_from_epoch(_validated_posts(spark, root))
+    return date_from_epoch(_parsed_posts(spark, root))
 
 
 def run_date_normalize(spark, root):
-    return date_normalize(_validated_posts(spark, root))
+    return date_normalize(_parsed_posts(spark, root))
 
 
 def run_cost_coerce(spark, root):
-    return cost_coerce(_validated_posts(spark, root))
+    return cost_coerce(_parsed_posts(spark, root))
 
 
 def run_post_field_checks(spark, root):
-    return post_field_checks(_validated_posts(spark, root))
+    return post_field_checks(_parsed_posts(spark, root))
 
 
 def run_rejected_posts(spark, root):

@@ -49,6 +49,18 @@ def run_ledger_write(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def run_ledger_rule_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine of an unchecked snapshot: every line that breaks a table rule, with its reason.
+
+    The lines that are absent are those that :func:`store_checked` would store.
+    """
+    session.prepare(spark)
+    lines = spark.read.schema(S.RAW_SNAPSHOT_DDL).parquet(f"{root.rstrip('/')}/ledger_snapshot_raw.parquet")
+    path = f"{session.new_work_dir(spark, 'rule_rejects')}/ledger_rejects"
+    L.check_rules(lines).where("reason is not null").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_delete_where(spark: SparkSession, root: str, column: str = "description",
                      value: str = "Groceries") -> DataFrame:
     """Remove rows equal on one column and store what remains as the ledger table."""

@@ -26,6 +26,9 @@ LEDGER_SCHEMA = T.StructType(
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
 LEDGER_DDL = "id BIGINT, cost DOUBLE, date DATE, category STRING, description STRING"
 
+# A snapshot from elsewhere, not yet checked; ``line`` numbers its rows.
+RAW_SNAPSHOT_DDL = f"line BIGINT, {LEDGER_DDL}"
+
 # Request logs as they arrive.  Every log carries a unique arrival sequence
 # ``seq``; rows sharing a ``seq`` are redelivered copies of one request.
 POSTS_SCHEMA = T.StructType(
@@ -100,8 +103,7 @@ MISSING_DATE = "missing_date"
 INVALID_RECORD = "invalid_record"
 INVALID_BATCH = "invalid_batch"
 # Ledger table rules.
-DUPLICATE_ID = "duplicate_id"
-NULL_COLUMN = "null_column"
+REPEATED_ID = "repeated_id"
 
 MAX_DESCRIPTION_CHARS = 25
 # Costs at or above this bound are refused: they cannot be real expenses and

@@ -11,9 +11,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from ledgerflow import schema as S
 from ledgerflow.functions import dates, rules
@@ -71,34 +70,29 @@ def read_existing(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path)
 
 
-def rule_violation() -> "F.Column":
+def rule_violation(id_is_repeated: Column) -> Column:
     """First ledger table rule a row breaks, NULL when it keeps them all."""
     cost = F.col("cost")
+    missing = F.col("id").isNull() | cost.isNull() | F.col("date").isNull() | F.col("category").isNull()
     return (
-        F.when(
-            F.col("id").isNull() | cost.isNull() | F.col("date").isNull() | F.col("category").isNull(),
-            F.lit(S.NULL_COLUMN),
-        )
-        .when(
-            ~F.coalesce((cost > 0) & ~F.isnan(cost) & (cost != F.lit(float("inf"))), F.lit(False)),
-            F.lit(S.COST_NOT_POSITIVE),
-        )
+        F.when(missing, F.lit(S.MISSING_REQUIRED))
+        .when(F.isnan(cost) | (F.abs(cost) == F.lit(float("inf"))), F.lit(S.INVALID_COST))
+        .when(cost <= 0, F.lit(S.COST_NOT_POSITIVE))
         .when(~rules.check_category(F.col("category")), F.lit(S.INVALID_CATEGORY))
-        .when(F.col("_id_rows") > 1, F.lit(S.DUPLICATE_ID))
+        .when(id_is_repeated, F.lit(S.REPEATED_ID))
     )
 
 
 def check_rules(ledger: DataFrame) -> DataFrame:
     """Add ``reason``: why a row may not be stored, NULL for good rows.
 
-    Every row of an id that appears more than once is set aside.  The id
-    count is a windowed count over rows hashed by id, so no group leaves its
-    partition.  Rows without an id break another rule and are spread by their
-    other columns.
+    Every row of an id that appears more than once is set aside, whatever else
+    is wrong with the other rows.  Ids are counted before they are joined back,
+    so a placeholder id on many rows never gathers them in one task.
     """
-    spread = F.when(F.col("id").isNull(), F.xxhash64("cost", "date", "category", "description"))
-    counted = ledger.withColumn("_id_rows", F.count(F.lit(1)).over(Window.partitionBy("id", spread)))
-    return counted.withColumn("reason", rule_violation()).drop("_id_rows")
+    repeated = ledger.groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    counted = ledger.join(repeated, ledger["id"] == repeated["_id"], "left")
+    return counted.select(*[ledger[c] for c in ledger.columns], rule_violation(F.col("_id").isNotNull()).alias("reason"))
 
 
 def layout(ledger: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ so they are unique, above the snapshot and never reused.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -177,35 +180,47 @@ def monthly_totals_stream(spark: SparkSession, log_folder: str, ledger: DataFram
 MUTATION_LOGS = ("expense_posts", "bulk_posts", "form_submissions", "expense_puts", "expense_deletes")
 
 
-def request_log_stream(spark: SparkSession, log_folder: str, ledger: DataFrame, work_dir: str) -> DataFrame:
-    """Keep every mutation log's distinct requests as they stream in, then
-    publish the ledger as the ordered replay of everything received.
-
-    Late requests take effect in their seq position because the ledger is
-    always rebuilt from the snapshot and the full set of received requests.
-    """
+def received_requests(spark: SparkSession, log_folder: str, work_dir: str) -> Callable[[str], DataFrame]:
+    """Stream in what is new in every mutation log; the result reads all requests received so far."""
     _configure(spark)
     stores = {}
     for name in MUTATION_LOGS:
         outputs = BatchOutputs(spark, f"{work_dir}/{name}")
 
         def handle(batch: DataFrame, batch_id: int, outputs=outputs) -> None:
-            outputs.write(batch_id, {"requests": batch})
+            if not outputs.skip_committed(batch, batch_id):
+                outputs.write(batch_id, {"requests": batch})
 
         _run(read_log_stream(spark, log_folder, name), handle, f"{work_dir}/{name}-checkpoint")
         stores[name] = outputs
+    return lambda name: stores[name].read("requests", S.REQUEST_SCHEMAS[name])
 
-    def read(name: str) -> DataFrame:
-        # A request can reach two micro-batches only if it was redelivered
-        # after the dedupe state expired; keep one row per seq regardless.
-        return stores[name].read("requests", S.REQUEST_SCHEMAS[name]).dropDuplicates(["seq"])
 
-    r = RP.build_from(spark, ledger, read)
-    path = f"{work_dir}/ledger-{session.new_work_dir(spark, 'version').rsplit('-', 1)[-1]}"
+def request_log_stream(spark: SparkSession, log_folder: str, ledger: DataFrame, work_dir: str) -> DataFrame:
+    """Keep every mutation log's distinct requests as they stream in, then
+    publish the ledger as the ordered replay of everything received.
+
+    Late requests take effect in their seq position because the ledger is
+    always rebuilt from the snapshot and the full set of received requests.
+    """
+    r = RP.build_from(spark, ledger, received_requests(spark, log_folder, work_dir))
+    path = f"{work_dir}/ledger-{uuid.uuid4().hex}"
     L.write_table(RP.final_ledger(r), path)
     return L.read_table(spark, path)
 
 
+def request_log_stream_outcomes(spark: SparkSession, log_folder: str, ledger: DataFrame, work_dir: str) -> DataFrame:
+    """What became of each mutation request received so far, judged at its seq position.
+
+    A late request may change the outcome of later ones, so outcomes are those
+    of a replay of everything received.
+    """
+    r = RP.build_from(spark, ledger, received_requests(spark, log_folder, work_dir))
+    path = f"{work_dir}/outcomes-{uuid.uuid4().hex}"
+    RP.mutation_outcomes(r).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -233,3 +248,8 @@ def run_monthly_totals_stream(spark: SparkSession, root: str) -> DataFrame:
 def run_request_log_stream(spark: SparkSession, root: str) -> DataFrame:
     work = session.new_work_dir(spark, "request_log_stream")
     return request_log_stream(spark, root, _snapshot(spark, root), work)
+
+
+def run_request_log_stream_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    work = session.new_work_dir(spark, "request_log_stream_outcomes")
+    return request_log_stream_outcomes(spark, root, _snapshot(spark, root), work)

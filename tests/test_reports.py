@@ -101,8 +101,8 @@ def test_ledger_table_rules(spark):
     df = spark.createDataFrame(rows, "id long, cost double, date date, category string, description string")
     got = {(r.id, r.cost if r.cost == r.cost else "nan"): r.reason for r in L.check_rules(df).collect()}
     assert got == {
-        (1, 5.0): None, (2, 1e19): None, (3, "nan"): "cost_not_positive", (4, 0.0): "cost_not_positive",
-        (5, 5.0): "invalid_category", (6, 5.0): "duplicate_id", (6, 6.0): "duplicate_id",
-        (7, float("inf")): "cost_not_positive", (None, 1.0): "null_column", (8, 0.001): None,
+        (1, 5.0): None, (2, 1e19): None, (3, "nan"): "invalid_cost", (4, 0.0): "cost_not_positive",
+        (5, 5.0): "invalid_category", (6, 5.0): "repeated_id", (6, 6.0): "repeated_id",
+        (7, float("inf")): "invalid_cost", (None, 1.0): "missing_required", (8, 0.001): None,
         (9, 99999999.99): None,
     }
