@@ -19,6 +19,8 @@ from ledgerflow.llm.near_dedup import near_duplicate_classes
 from ledgerflow.llm.repeats import remove_repeats
 from ledgerflow.session import new_work_dir
 
+REPEATED_WORDS = 51
+
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in some language: those with text to tell it by."""
@@ -33,8 +35,8 @@ def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that several documents share out of all of them; every document stays."""
-    cut = remove_repeats(docs)
+    """Cut passages of over 50 words, or of 400 bytes, that occur more than once; every document stays."""
+    cut = remove_repeats(docs, words=REPEATED_WORDS)
     new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cut.select(*(new.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
 

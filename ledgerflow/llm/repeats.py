@@ -14,11 +14,15 @@ over the cluster by content:
    rest.  Neighbours in the array that agree in ``length`` bytes are repeats.
 3. An anchor with very many distinct passages is dealt to several arrays, whose
    distinct windows are then matched by their hashes.
+
+Repeats can also be told by a number of words.  The same search then runs over
+texts in which every word is its 8-byte hash, so that words are of one length.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrow_text import blocks, prefix_hash, span_hash
+from ledgerflow.llm.arrow_text import blocks, prefix_hash, runs, span_hash
 from ledgerflow.session import reliable_checkpoint
 
 LENGTH = 400
@@ -36,6 +40,33 @@ _PLACE_BITS = np.uint64(24)
 _SEGMENT = 1 << 22
 PASSAGES_PER_ARRAY = 4000
 ARRAY_BYTES = 1 << 21
+WORD_BYTES = 8
+_SPACE = np.zeros(256, bool)
+_SPACE[[*range(9, 14), *range(28, 33)]] = True
+_WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all words: runs without white space."""
+    blank = _SPACE[data]
+    for found in _WIDE_SPACE.finditer(data):
+        blank[found.start() : found.end()] = True
+    return runs(~blank, offsets)
+
+
+def coded_words(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) with every word of a text replaced by its hash of WORD_BYTES bytes, without spaces."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, data, offsets in blocks(batch.column("text")):
+                starts, ends = word_spans(data, offsets)
+                codes = span_hash(prefix_hash(data), starts, ends)
+                cuts = (np.searchsorted(starts, offsets) * WORD_BYTES).astype(np.int32)
+                text = pa.Array.from_buffers(pa.binary(), hi - lo, [None, pa.py_buffer(cuts), pa.py_buffer(codes)])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(lo, hi - lo), text], ["doc_id", "text"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text binary")
 
 
 def anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -183,9 +214,11 @@ def repeated_starts(text: np.ndarray, valid: np.ndarray, length: int) -> tuple[n
 FOUND = "doc_id long, start int, starts int, window long, open boolean"
 
 
-def sort_passages(length: int):
+def sort_passages(length: int, step: int):
     """Find the repeats among passages that arrive ordered by (anchor, part).
 
+    Only windows that start at multiples of ``step`` bytes in their text count.
+
     Emits runs of repeated window starts (window is null) and, for anchors in
     several parts, one row for each distinct window, open if not yet repeated.
     """
@@ -197,12 +230,13 @@ def sort_passages(length: int):
         begins = np.cumsum(sizes) - sizes
         owner = np.repeat(np.arange(len(sizes)), sizes)
         text = np.frombuffer(b"".join(pieces), np.uint8)
-        valid = np.arange(len(text)) - begins[owner] <= sizes[owner] - length
+        within = np.arange(len(text)) - begins[owner]
+        valid = (within <= sizes[owner] - length) & ((start[owner] + within) % step == 0)
         repeated, window, order = repeated_starts(text, valid, length)
         once = copies[owner] == 1  # passages with copies are known to be repeated as a whole
         hits = np.flatnonzero(repeated & once)
-        head = np.flatnonzero(np.append(True, (np.diff(hits) != 1) | (np.diff(owner[hits]) != 0))) if len(hits) else hits
-        run, at = np.diff(np.append(head, len(hits))), hits[head]
+        head = np.flatnonzero(np.append(True, (np.diff(hits) != step) | (np.diff(owner[hits]) != 0))) if len(hits) else hits
+        run, at = (np.diff(np.append(head, len(hits))) - 1) * step + 1, hits[head]
         distinct = np.append(True, window[1:] != window[:-1])[: len(window)] & (parts[owner[order]] > 1)
         one, seen = order[distinct], window[distinct].view(np.int64)
         rows = np.concatenate((at, one))
@@ -250,8 +284,11 @@ def find_passages(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start int, starts int, anchor long, places int, content long")
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, start, starts): runs of window starts whose windows occur elsewhere too."""
+def repeated_spans(docs: DataFrame, length: int, step: int = 1) -> DataFrame:
+    """(doc_id, start, starts): runs of window starts whose windows occur elsewhere too.
+
+    Of the starts in a run, those at multiples of ``step`` bytes count.
+    """
     every = reliable_checkpoint(find_passages(docs, length))
     shared = every.groupBy("anchor").agg(
         F.sum("places").alias("places"), F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")
@@ -274,7 +311,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         F.substring("bytes", F.col("start") + 1, F.col("starts") + (length - 1)).alias("piece"),
     )
     dealt = pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-    sorted_ = reliable_checkpoint(dealt.mapInArrow(sort_passages(length), FOUND))
+    sorted_ = reliable_checkpoint(dealt.mapInArrow(sort_passages(length, step), FOUND))
     runs = sorted_.where("window is null").select("doc_id", "start", "starts")
     # Windows of anchors that were dealt to several arrays.
     windows = sorted_.where("window is not null")
@@ -283,9 +320,12 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return whole.unionAll(runs).unionAll(late)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """Cut every repeated passage out of the texts of ``docs`` (doc_id, text).
 
+    A passage of ``length`` bytes or more counts, and with ``words`` also one of
+    so many words, however short they are and whatever white space parts them.
+
     Returns doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 (of
     the remaining bytes), text (what remains, without characters cut in two)
     and others, a struct of all further columns of ``docs``.  Texts are UTF-8
@@ -294,21 +334,36 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     others = F.struct(*(docs[c] for c in docs.columns if c not in ("doc_id", "text")) or [F.lit(None).alias("none")])
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), others.alias("others"))
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("starts").alias("sizes"))
+    spans = repeated_spans(docs, length).withColumn("worded", F.lit(False))
+    if words:
+        found = repeated_spans(coded_words(docs), words * WORD_BYTES, WORD_BYTES)
+        spans = spans.unionAll(found.withColumn("worded", F.lit(True)))
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "starts", "worded")).alias("spans"))
+
+    def gone_bytes(data: np.ndarray, found: pa.StructArray) -> np.ndarray:
+        """Whether each byte lies in a repeated passage."""
+        start, starts, worded = (found.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+        begin, end = start[~worded], (start + starts)[~worded] + (length - 1)
+        if worded.any():
+            first, last = -(-start[worded] // WORD_BYTES), (start + starts - 1)[worded] // WORD_BYTES
+            first, last = first[first <= last], last[first <= last]
+            word_starts, word_ends = word_spans(data, np.array([0, len(data)]))
+            begin = np.append(begin, word_starts[first])
+            end = np.append(end, word_ends[last + words - 1])
+        edge = np.zeros(len(data) + 1, np.int32)
+        np.add.at(edge, begin, 1)
+        np.add.at(edge, end, -1)
+        return np.cumsum(edge)[:-1] > 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, starts, sizes in zip(*(batch.column(c) for c in ("text", "starts", "sizes")), strict=True):
+            for text, found in zip(batch.column("text"), batch.column("spans"), strict=True):
                 data = text.as_buffer().to_pybytes()
-                if not starts.is_valid:
+                if not found.is_valid:
                     rows.append((len(data), 0, 0, data))
                     continue
-                edge = np.zeros(len(data) + 1, np.int32)
-                begin = starts.values.to_numpy()
-                np.add.at(edge, begin, 1)
-                np.add.at(edge, begin + sizes.values.to_numpy() + (length - 1), -1)
-                gone = np.cumsum(edge)[:-1] > 0
+                gone = gone_bytes(np.frombuffer(data, np.uint8), found.values)
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
                 rows.append((len(data), len(data) - len(kept), int((gone & ~np.append(False, gone[:-1])).sum()), kept))
             columns = [pa.array([r[k] for r in rows], pa.int64()) for k in range(3)]

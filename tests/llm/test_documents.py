@@ -133,6 +133,35 @@ def test_repeats_match_brute_force(spark, monkeypatch, length):
         assert rows[k].others.lang == "xx"
 
 
+def test_repeats_of_many_short_words(spark):
+    """51 shared words go although they are far below the length in bytes; 50 stay."""
+    shared = [w[:3] for w in words(1, 51)]
+    own = [" ".join(words(k, 70)) for k in range(2, 8)]
+    texts = [*ODD[:5], *(f"{o} {' '.join(shared)} {o[::-1]}" for o in own[:2]), own[2] + "\u00a0" + "\n ".join(shared), own[3]]
+    texts += [f"{own[4]} {' '.join(words(9, 50))} end", f"{own[5]} {' '.join(words(9, 50))}"]
+    assert len(" ".join(shared).encode()) < repeats.LENGTH and len(" ".join(words(9, 50))) < repeats.LENGTH
+    rows = {r.doc_id: r.text for r in repeats.remove_repeats(documents(spark, texts), words=51).collect()}
+    n = len(ODD[:5])
+    assert [rows[n + k] for k in range(3)] == [f"{own[0]}  {own[0][::-1]}", f"{own[1]}  {own[1][::-1]}", own[2] + "\u00a0"]
+    assert all(rows[k] == (texts[k] or "") for k in (*range(n), *range(n + 3, len(texts))))
+
+
+def test_repeated_words_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PASSAGES_PER_ARRAY", 3)
+    shared = " ".join(words(1, 40))
+    texts = [*ODD, "tick " * 90, shared]
+    texts += [" ".join(words(k, 9)) + f" {k % 3} " + shared[k:] + " " + " ".join(words(-k, 9)) for k in range(2, 60)]
+    split = [(t or "").split() for t in texts]
+    seen = collections.Counter(tuple(w[k : k + 20]) for w in split for k in range(len(w) - 19))
+    rows = {r.doc_id: r for r in repeats.remove_repeats(documents(spark, texts), 10_000, 20).collect()}
+    for k, own in enumerate(split):
+        gone = [False] * len(own)
+        for start in range(len(own) - 19):
+            if seen[tuple(own[start : start + 20])] > 1:
+                gone[start : start + 20] = [True] * 20
+        assert rows[k].text.split() == [w for w, g in zip(own, gone, strict=True) if not g]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     syllables = {"aa": ["ka", "to", "mi"], "bb": ["schu", "ver", "ung"], "cc": ["eau", "oi", "qué"]}
