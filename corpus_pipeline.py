@@ -3,6 +3,9 @@
 Each stage takes all documents that the one before kept.  Its result is stored
 as Parquet in the shared work folder and read again, so a lost executor costs
 at most the running stage.
+
+The first stage gives every row a key of its own, ROW_KEY, which is stored with
+its result.  Later stages tell rows apart by it, so doc_id may be null or repeated.
 """
 
 from __future__ import annotations
@@ -20,24 +23,31 @@ from ledgerflow.llm.repeats import remove_repeats
 from ledgerflow.session import new_work_dir
 
 REPEATED_WORDS = 51
+ROW_KEY = "row_key"
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in some language: those with text to tell it by."""
     found = identify_languages(docs, learn_languages(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    kept = found.where(F.col("lang_pred") != UNDETERMINED)
+    return kept.select(*docs.columns, F.monotonically_increasing_id().alias(ROW_KEY))
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest doc_id, of each near-duplicate class."""
-    classes = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one row of each near-duplicate class: that with the smallest doc_id, then the smallest key."""
+    classes = near_duplicate_classes(docs.select(F.col(ROW_KEY).alias("doc_id"), "text")).toDF(ROW_KEY, "class_id")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
+    first = docs.select(ROW_KEY, "doc_id").join(classes, ROW_KEY).groupBy("class_id").agg(F.min(rank)[ROW_KEY].alias(ROW_KEY))
+    return docs.join(first, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of over 50 words, or of 400 bytes, that occur more than once; every document stays."""
-    cut = remove_repeats(docs, words=REPEATED_WORDS)
-    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    keyed = docs.withColumnsRenamed({"doc_id": "own_id", ROW_KEY: "doc_id"})
+    cut = remove_repeats(keyed, words=REPEATED_WORDS)
+    new = {
+        ROW_KEY: F.col("doc_id"), "doc_id": F.col("others")["own_id"], "text": F.col("text"), "n_chars": F.length("text").cast("long"),
+    }
     return cut.select(*(new.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
 
 
