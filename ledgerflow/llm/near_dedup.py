@@ -8,9 +8,12 @@ place lies below the shingle's weight.  The earliest point in each register is
 the signature.  Two bags agree in a register with a probability equal to their
 similarity.
 
-Signatures are banded.  In each bucket all texts are compared with the few
-that meet the most others, never all with all, and pairs count only after an
-exact comparison of their bags.  Equal texts are merged before.
+Signatures are banded.  In each bucket all texts are first compared with the
+one that meets the most others.  Buckets that then still hold several classes
+are searched by rare shingles: sorted by rarity, two similar bags share one of
+their first shingles, whereas pages of one template share only common ones.
+This finds every similar pair in them without comparing all with all.  Pairs
+count only after an exact comparison of their bags.  Equal texts are merged before.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow_text import blocks, mix, shingles, word_hashes
@@ -30,7 +33,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 21, 3
 REGISTERS = BANDS * ROWS
-HUBS = 8
+_SLOT_BITS = np.uint64(20)
 _ROW_BITS = np.uint64(14)
 
 
@@ -124,26 +127,120 @@ def sign_documents(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), digest, text.alias("text")).mapInArrow(sign, "doc_id long, digest binary, bands array<long>")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of each bucket's members with its hubs.
-
-    Hubs are the members that meet the most texts over all bands.  The original
-    that many copies were edited from is one, even where two copies differ too
-    much to link with each other.  A bucket of up to HUBS + 1 texts is compared
-    all with all; a larger one makes HUBS pairs per text.
-    """
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """(band, key, doc_id, size) of all texts that share a bucket, which has ``size`` texts."""
     bucket = ["band", "key"]
     members = texts.select("doc_id", F.posexplode("bands").alias(*bucket))
     sizes = members.groupBy(*bucket).agg(F.count("*").alias("size")).where("size > 1")
-    members = reliable_checkpoint(members.join(sizes, bucket))
+    return reliable_checkpoint(members.join(sizes, bucket))
+
+
+def hub_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs (a < b) of each bucket's members with its hub.
+
+    The hub is the member that meets the most texts over all bands.  The
+    original that many copies were edited from is one, even where two copies
+    differ too much to link with each other.
+    """
+    bucket = ["band", "key"]
     reach = members.groupBy("doc_id").agg(F.sum("size").alias("reach"))
-    by_reach = Window.partitionBy(*bucket).orderBy(F.desc("reach"), "doc_id")
-    hubs = members.join(reach, "doc_id").withColumn("rank", F.row_number().over(by_reach)).where(F.col("rank") <= HUBS)
-    hubs = reliable_checkpoint(hubs.select(*bucket, F.col("doc_id").alias("hub")))
+    hubs = members.join(reach, "doc_id").groupBy(*bucket).agg(F.max_by("doc_id", F.struct("reach", -F.col("doc_id"))).alias("hub"))
+    hubs = reliable_checkpoint(hubs)
     met = members.join(hubs, bucket).where("doc_id != hub")
     return met.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
 
 
+def with_classes(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with the class of each doc_id under ``links``."""
+    named = rows.join(connected_components(links).toDF("doc_id", "class"), "doc_id", "left")
+    return named.withColumn("class", F.coalesce("class", "doc_id"))
+
+
+def occurrences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every shingle; the hash also tells the first, second, ... of equal ones apart."""
+    row, shingle, count = bags(*shingles(*word_hashes(data, offsets), SHINGLE_WORDS))
+    of = np.repeat(np.arange(len(row)), count)
+    nth = np.arange(1, len(of) + 1) - np.repeat(np.cumsum(count) - count, count)
+    return row[of], mix(shingle[of] + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def rare_shingles(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """(doc_id, shingle, place, size): the rarest shingles of each text, one of which any similar text shares.
+
+    Rarity comes from a table of counts by hash.  Any order that is the same for
+    all texts finds all pairs; a good one makes few others.
+    """
+    slots = 1 << int(_SLOT_BITS)
+    shift = np.uint64(64) - _SLOT_BITS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(slots, np.int64)
+        for batch in batches:
+            for _, _, data, offsets in blocks(batch.column("text")):
+                n += np.bincount((occurrences(data, offsets)[1] >> shift).astype(np.int64), minlength=slots)
+        slot = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(n[slot])], ["slot", "n"])
+
+    counted = texts.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(slots, np.int64)
+    frequency[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    held = texts.sparkSession.sparkContext.broadcast(frequency)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, data, offsets in blocks(batch.column("text")):
+                row, shingle = occurrences(data, offsets)
+                by = np.lexsort((shingle, held.value[(shingle >> shift).astype(np.int64)], row))
+                row, shingle = row[by], shingle[by]
+                size = np.bincount(row, minlength=hi - lo)
+                place = np.arange(len(row)) - (np.cumsum(size) - size)[row]
+                first = place <= size[row] - np.ceil(min_similarity * size[row] - 1e-6)
+                row, shingle, place = row[first], shingle[first], place[first]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(row + lo)), *map(pa.array, (shingle.view(np.int64), place, size[row]))],
+                    ["doc_id", "shingle", "place", "size"],
+                )
+
+    return texts.mapInArrow(pick, "doc_id long, shingle long, place long, size long")
+
+
+def rare_pairs(rare: DataFrame, min_similarity: float, first_only: bool) -> DataFrame:
+    """Distinct pairs (a < b) of texts in different classes that share a rare shingle early enough to be similar.
+
+    With ``first_only``, texts meet only the shortest text of each shingle.
+    """
+    mixed = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    rare = reliable_checkpoint(rare.join(mixed.select("shingle"), "shingle"))
+    # Two similar texts share this part of their lengths together; so the shorter one needs fewer places.
+    shared = min_similarity / (1 + min_similarity)
+    short = rare.where(F.col("size") - F.col("place") >= 2 * shared * F.col("size") - 1e-6)
+    short = short.select("shingle", F.struct("size", "doc_id", "place", "class").alias("s"))
+    if first_only:
+        short = short.groupBy("shingle").agg(F.min("s").alias("s"))
+    long = rare.select("shingle", F.struct("size", "doc_id", "place", "class").alias("l"))
+    left = F.least(F.expr("s.size - s.place"), F.expr("l.size - l.place"))
+    similar = left >= shared * (F.col("s.size") + F.col("l.size")) - 1e-6
+    ordered = F.expr("s.size < l.size or (s.size = l.size and s.doc_id < l.doc_id)")
+    met = short.join(long, "shingle").where(F.expr("s.class != l.class") & ordered & similar)
+    return met.select(F.least("s.doc_id", "l.doc_id").alias("a"), F.greatest("s.doc_id", "l.doc_id").alias("b")).distinct()
+
+
+def find_links(docs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Links (a, b) that connect all similar texts which share a bucket."""
+    members = bucket_members(texts)
+    links = reliable_checkpoint(similar_pairs(docs, reliable_checkpoint(hub_pairs(members)), min_similarity))
+    # A bucket of two texts is settled by its one comparison, one of a single class needs none.
+    open_ = with_classes(members.where("size > 2"), links)
+    mixed = open_.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    unsettled = reliable_checkpoint(open_.join(mixed, ["band", "key"]).select("doc_id").distinct())
+    rest = docs.select(F.col("doc_id").cast("long"), "text").join(unsettled, "doc_id", "left_semi")
+    rare = reliable_checkpoint(rare_shingles(rest, min_similarity))
+    for first_only in (True, False):
+        pairs = reliable_checkpoint(rare_pairs(with_classes(rare, links), min_similarity, first_only))
+        links = reliable_checkpoint(links.unionAll(similar_pairs(docs, pairs, min_similarity)))
+    return links
+
+
 def similar_pairs(docs: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs whose bags are similar enough, compared exactly."""
 
@@ -169,8 +266,7 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     signed = reliable_checkpoint(sign_documents(docs))
     texts = signed.groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("first"), F.count("*").alias("copies"))
     texts = reliable_checkpoint(texts.select("digest", "first.*", "copies"))
-    links = similar_pairs(docs, reliable_checkpoint(candidate_pairs(texts)), min_similarity)
-    classes = connected_components(links)
+    classes = connected_components(find_links(docs, texts, min_similarity))
     named = texts.join(classes, texts["doc_id"] == classes["node"], "left")
     # Only texts with copies or near-duplicates need an entry; all others are their own class.
     named = named.where("copies > 1 or component is not null").select("digest", F.coalesce("component", "doc_id").alias("class_id"))

@@ -84,6 +84,16 @@ def test_copies_link_through_their_original(spark):
     assert {r.class_id for r in found} == {0}
 
 
+def test_similar_pages_of_one_template_link(spark):
+    """All pages are nearly similar enough to link; only those that share a little more may, and all of them must."""
+    template, texts = words(11, 300), []
+    for k in range(300):
+        texts.append(" ".join([*template, *words(1000 + k // 2, 13), *words(5000 + k, 35)]))
+    assert similarity(texts[0], texts[1]) >= 0.8 > similarity(texts[0], texts[2]) > 0.7
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert found == {k: k // 2 * 2 for k in range(300)}
+
+
 def test_bag_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     shingle = rng.integers(0, 2**62, 300, np.uint64)
