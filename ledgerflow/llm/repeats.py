@@ -54,19 +54,16 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return runs(~blank, offsets)
 
 
-def coded_words(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) with every word of a text replaced by its hash of WORD_BYTES bytes, without spaces."""
+def coded_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of (doc_id, text) with every word replaced by its hash of WORD_BYTES bytes, without spaces."""
+    for batch in batches:
+        for lo, hi, data, offsets in blocks(batch.column("text")):
+            starts, ends = word_spans(data, offsets)
+            codes = span_hash(prefix_hash(data), starts, ends)
+            cuts = (np.searchsorted(starts, offsets) * WORD_BYTES).astype(np.int32)
+            text = pa.Array.from_buffers(pa.binary(), hi - lo, [None, pa.py_buffer(cuts), pa.py_buffer(codes)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(lo, hi - lo), text], ["doc_id", "text"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi, data, offsets in blocks(batch.column("text")):
-                starts, ends = word_spans(data, offsets)
-                codes = span_hash(prefix_hash(data), starts, ends)
-                cuts = (np.searchsorted(starts, offsets) * WORD_BYTES).astype(np.int32)
-                text = pa.Array.from_buffers(pa.binary(), hi - lo, [None, pa.py_buffer(cuts), pa.py_buffer(codes)])
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(lo, hi - lo), text], ["doc_id", "text"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text binary")
 
 
 def anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -269,11 +266,11 @@ def sort_passages(length: int, step: int):
     return run
 
 
-def find_passages(docs: DataFrame, length: int) -> DataFrame:
-    """The passages of every text."""
+def find_passages(docs: DataFrame, length: int, worded: bool) -> DataFrame:
+    """The passages of every text, or of its coded words; coding them here saves a second Python worker."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in coded_batches(batches) if worded else batches:
             for row, start, starts, anchor, places, content in passages(batch.column("text"), length):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(starts.astype(np.int32)),
@@ -284,12 +281,13 @@ def find_passages(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start int, starts int, anchor long, places int, content long")
 
 
-def repeated_spans(docs: DataFrame, length: int, step: int = 1) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, worded: bool = False) -> DataFrame:
     """(doc_id, start, starts): runs of window starts whose windows occur elsewhere too.
 
-    Of the starts in a run, those at multiples of ``step`` bytes count.
+    With ``worded``, all places are in the coded words of the texts, and of the
+    starts in a run those at multiples of WORD_BYTES count.
     """
-    every = reliable_checkpoint(find_passages(docs, length))
+    every = reliable_checkpoint(find_passages(docs, length, worded))
     shared = every.groupBy("anchor").agg(
         F.sum("places").alias("places"), F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")
     )
@@ -306,12 +304,14 @@ def repeated_spans(docs: DataFrame, length: int, step: int = 1) -> DataFrame:
 
     parts = F.ceil(F.col("n") / PASSAGES_PER_ARRAY)
     sorted_together = texts.where("mixed or (periodic and copies = 1)").withColumn("parts", parts).withColumn("part", F.pmod("content", "parts"))
+    if worded:
+        docs = docs.select("doc_id", "text").mapInArrow(coded_batches, "doc_id long, text binary")
     pieces = sorted_together.join(docs.select("doc_id", F.col("text").cast("binary").alias("bytes")), "doc_id").select(
         "anchor", "part", "parts", "doc_id", "start", "starts", "copies",
         F.substring("bytes", F.col("start") + 1, F.col("starts") + (length - 1)).alias("piece"),
     )
     dealt = pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-    sorted_ = reliable_checkpoint(dealt.mapInArrow(sort_passages(length, step), FOUND))
+    sorted_ = reliable_checkpoint(dealt.mapInArrow(sort_passages(length, WORD_BYTES if worded else 1), FOUND))
     runs = sorted_.where("window is null").select("doc_id", "start", "starts")
     # Windows of anchors that were dealt to several arrays.
     windows = sorted_.where("window is not null")
@@ -336,7 +336,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = No
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), others.alias("others"))
     spans = repeated_spans(docs, length).withColumn("worded", F.lit(False))
     if words:
-        found = repeated_spans(coded_words(docs), words * WORD_BYTES, WORD_BYTES)
+        found = repeated_spans(docs, words * WORD_BYTES, worded=True)
         spans = spans.unionAll(found.withColumn("worded", F.lit(True)))
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "starts", "worded")).alias("spans"))
 
