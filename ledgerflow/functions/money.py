@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import json_fields as J
-from ledgerflow.schema import MONEY_SUM_TYPE
 
 # Decimal number text: optional sign, digits with optional fraction (or a
 # bare fraction), optional exponent.
@@ -35,14 +34,33 @@ def coerce(cost_kind: Column, cost_num: Column, cost_text: Column) -> Column:
     return _finite(raw)
 
 
-def exact(cost: Column) -> Column:
-    """A cost as a decimal fit for order-independent summing."""
-    return cost.cast(MONEY_SUM_TYPE)
+# Sums are carried in two parts, whole units and the fraction, so that very
+# large and very small costs add up without rounding, in whatever order.
+AMOUNT_TYPE = "struct<units:decimal(38,0),fraction:decimal(38,18)>"
+_MAX_WITH_FRACTION = 1e15
+
+
+def exact(cost: Column, sign: Column | int = 1) -> Column:
+    """A cost below 10^38, times 1 or -1, as an amount (AMOUNT_TYPE), to eighteen decimal places."""
+    small = F.when(F.abs(cost) < _MAX_WITH_FRACTION, cost).cast("decimal(38,18)")
+    units = F.coalesce(F.floor(small).cast("decimal(38,0)"), F.when(small.isNull(), cost).cast("decimal(38,0)"))
+    fraction = F.coalesce(small - F.floor(small), F.lit(0))
+    return F.struct((units * F.lit(sign)).alias("units"), (fraction * F.lit(sign)).alias("fraction")).cast(AMOUNT_TYPE)
+
+
+def add_up(amounts: Column) -> Column:
+    """Aggregate: the sum of amounts, zero over no rows."""
+    parts = [F.coalesce(F.sum(amounts[part]), F.lit(0)).alias(part) for part in ("units", "fraction")]
+    return F.struct(*parts).cast(AMOUNT_TYPE)
 
 
 def exact_sum(cost: Column) -> Column:
-    """Sum of costs as a decimal; the same whatever the partitioning."""
-    return F.sum(exact(cost))
+    """Aggregate: the sum of costs as an amount; the same whatever the partitioning."""
+    return add_up(exact(cost))
+
+
+def as_double(amount: Column) -> Column:
+    return amount["units"].cast("double") + amount["fraction"].cast("double")
 
 
 def total(cost: Column) -> Column:
@@ -56,6 +74,13 @@ def total(cost: Column) -> Column:
     return F.coalesce(F.sum(fitting).cast("double"), F.lit(0.0)) + F.sum(rest)
 
 
-def currency_text(amount: Column) -> Column:
-    """'$' and the amount rounded half up to two decimals, no separators."""
-    return F.concat(F.lit("$"), F.round(amount.cast(MONEY_SUM_TYPE), 2).cast("decimal(38,2)").cast("string"))
+def amount_text(amount: Column) -> Column:
+    """'$' and an amount of zero or more, rounded half up to two decimals, no separators."""
+    cents = F.round(amount["fraction"], 2)
+    units = amount["units"] + F.floor(cents)
+    return F.concat(F.lit("$"), units.cast("decimal(38,0)").cast("string"), F.substring((cents - F.floor(cents)).cast("decimal(3,2)").cast("string"), 2, 3))
+
+
+def currency_text(cost: Column) -> Column:
+    """A single cost as currency text."""
+    return amount_text(exact(cost))

@@ -36,7 +36,7 @@ def category_totals(ledger: DataFrame) -> DataFrame:
 
 
 def _month_category_sums(ledger: DataFrame) -> DataFrame:
-    """(year, month, category, total DECIMAL, n) for months and categories with rows."""
+    """(year, month, category, total AMOUNT, n) for months and categories with rows."""
     return ledger.groupBy(*_year_month(), "category").agg(
         money.exact_sum(F.col("cost")).alias("total"), F.count(F.lit(1)).alias("n")
     )
@@ -66,13 +66,17 @@ def monthly_summary(ledger: DataFrame) -> DataFrame:
     eight rows per month), so both always agree and the ledger is scanned
     and shuffled once.
     """
-    cats = _month_category_sums(ledger)
-    totals = cats.groupBy("year", "month").agg(F.sum("total").alias("total")).withColumn(
+    return summary_text(_month_category_sums(ledger))
+
+
+def summary_text(cats: DataFrame) -> DataFrame:
+    """The monthly summary, from exact totals per month and category."""
+    totals = cats.groupBy("year", "month").agg(money.add_up(F.col("total")).alias("total")).withColumn(
         "category", F.lit("TOTAL")
     )
     both = cats.select("year", "month", "category", "total").unionByName(totals)
     return both.select(
-        "year", "month", "category", money.currency_text(F.col("total")).alias("total_text")
+        "year", "month", "category", money.amount_text(F.col("total")).alias("total_text")
     ).orderBy("year", "month", (F.col("category") == "TOTAL").asc(), "category")
 
 
@@ -83,9 +87,9 @@ def month_summary(ledger: DataFrame, year: int, month: int) -> DataFrame:
 
 def _summary_rows(cats: DataFrame) -> DataFrame:
     """Currency text per category, and a TOTAL row over the (at most eight) category sums."""
-    total = cats.agg(F.coalesce(F.sum("total"), F.lit(0)).cast(S.MONEY_SUM_TYPE).alias("total")).withColumn("category", F.lit("TOTAL"))
+    total = cats.agg(money.add_up(F.col("total")).alias("total")).withColumn("category", F.lit("TOTAL"))
     return cats.unionByName(total).select(
-        "category", money.currency_text(F.col("total")).alias("total_text")
+        "category", money.amount_text(F.col("total")).alias("total_text")
     )
 
 
@@ -130,9 +134,9 @@ def summary_documents(ledger: DataFrame) -> DataFrame:
     cats = _month_category_sums(ledger)
     return cats.groupBy("year", "month").agg(
         F.sort_array(
-            F.collect_list(F.struct("category", F.col("total").cast("double").alias("total_cost")))
+            F.collect_list(F.struct("category", money.as_double(F.col("total")).alias("total_cost")))
         ).cast("array<struct<category:string,total_cost:double>>").alias("category_totals"),
-        F.sum("total").cast("double").alias("overall_total"),
+        money.as_double(money.add_up(F.col("total"))).alias("overall_total"),
     )
 
 
@@ -234,14 +238,11 @@ def count_where(ledger: DataFrame, cost, date, category, description) -> DataFra
     return ledger.agg(F.count_if(F.coalesce(pred, F.lit(False))).cast("bigint").alias("n"))
 
 
-def delete_where(ledger: DataFrame, column: str, value: str) -> DataFrame:
-    """Rows whose ``column`` (category or description) is not exactly ``value``.
-
-    Rows with a NULL in that column always remain.
-    """
+def where_equal(ledger: DataFrame, column: str, value: str) -> DataFrame:
+    """Rows whose ``column`` (category or description) is exactly ``value``; NULL never is."""
     if column not in ("category", "description"):
-        raise ValueError(f"can only delete by category or description, not {column!r}")
-    return ledger.filter(~F.coalesce(F.col(column) == F.lit(value), F.lit(False)))
+        raise ValueError(f"can only select by category or description, not {column!r}")
+    return ledger.where(F.col(column) == F.lit(value))
 
 
 def duplicate_expense_groups(ledger: DataFrame) -> DataFrame:
@@ -288,10 +289,11 @@ def month_dashboard(ledger: DataFrame, year: int, month: int, category: str | No
         category=F.col("category"), cost=F.col("cost"), date=F.date_format("date", "yyyy-MM-dd"),
     )
     cats = rows.groupBy("category").agg(money.exact_sum(F.col("cost")).alias("total"))
-    month_sum = F.sum(F.col("total").cast("double")).over(Window.partitionBy(F.lit(0)))
+    spent = money.as_double(F.col("total"))
+    month_sum = F.sum(spent).over(Window.partitionBy(F.lit(0)))
     share = shape(
-        cats, "share", category=F.col("category"), total_cost=F.col("total").cast("double"),
-        percent=F.lit(100.0) * F.col("total").cast("double") / month_sum,
+        cats, "share", category=F.col("category"), total_cost=spent,
+        percent=F.lit(100.0) * spent / month_sum,
     )
     summary = shape(
         _summary_rows(cats), "summary", category=F.col("category"), total_text=F.col("total_text"),

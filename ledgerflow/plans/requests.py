@@ -5,11 +5,12 @@ Each request log is read with its explicit schema, collapsed to one row per
 inserts get dense ids after the snapshot's largest id, in arrival order, via
 :func:`ledgerflow.operators.sequence.assign_ids`.
 
-Jobs that change the ledger write a complete new ledger version, the
-per-request outcomes and a quarantine of rejected requests into a fresh run
-folder under the shared checkpoint root.  A job is a pure function of the
-snapshot and the logs, so a rerun after a stop writes the same tables again:
-nothing is duplicated or lost.
+Jobs that change the ledger do so as one run of a lasting ledger (see
+:mod:`ledgerflow.sources.ledger_store`), together with the per-request outcomes
+and a quarantine of rejected requests.  ``path`` names the ledger and ``run``
+the delivery of requests: a run that is finished is not applied again, and a
+stopped one starts afresh, so nothing is duplicated or lost.  Without ``path``
+the ledger starts from the snapshot, in a folder of its own.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ from ledgerflow import session
 from ledgerflow.functions import dates, money, rules
 from ledgerflow.functions import json_fields as J
 from ledgerflow.operators import sequence
+from ledgerflow.plans.changes import apply_requests
 from ledgerflow.sources import json_records as R
 from ledgerflow.sources import ledger as L
 from ledgerflow.sources import requests as Q
+from ledgerflow.sources.ledger_store import LedgerStore
 
 CREATED, REJECTED, UPDATED, NOT_FOUND, DELETED, FOUND = (
     "created",
@@ -114,9 +117,10 @@ def post_field_checks(parsed: DataFrame) -> DataFrame:
     )
 
 
-def post_inserts(validated: DataFrame) -> DataFrame:
-    """Accepted posts as new ledger rows keyed by (seq, pos = 0)."""
+def post_inserts(validated: DataFrame, *keep: Column) -> DataFrame:
+    """Accepted posts as new ledger rows keyed by (seq, pos = 0), after further columns to keep."""
     return validated.filter(F.col("reason").isNull()).select(
+        *keep,
         "seq",
         F.lit(0).alias("pos"),
         *_new_row(F.col("cost_value"), F.col("date_value"), F.col("category_text"), rules.stored_description()),
@@ -130,8 +134,9 @@ def validate_forms(forms: DataFrame) -> DataFrame:
     return forms.withColumn("reason", rules.form_reason())
 
 
-def form_inserts(validated: DataFrame) -> DataFrame:
+def form_inserts(validated: DataFrame, *keep: Column) -> DataFrame:
     return validated.filter(F.col("reason").isNull()).select(
+        *keep,
         "seq",
         F.lit(0).alias("pos"),
         *_new_row(F.col("cost"), dates.parse_ymd(F.col("date_value")), F.col("category"), F.col("description")),
@@ -179,11 +184,12 @@ def batch_status(parsed: DataFrame) -> DataFrame:
     return per_batch.select("seq", status.alias("status"), "kept")
 
 
-def bulk_inserts(parsed: DataFrame, status: DataFrame) -> DataFrame:
+def bulk_inserts(parsed: DataFrame, status: DataFrame, *keep: Column) -> DataFrame:
     """Kept elements of inserted batches as new ledger rows keyed by (seq, pos)."""
     good = status.filter(F.col("status") == INSERTED).select("seq")
     kept = parsed.filter(F.col("disposition") == rules.KEPT).join(good, "seq", "left_semi")
     return kept.select(
+        *keep,
         "seq",
         F.col("pos").cast("int").alias("pos"),
         *_new_row(F.col("cost_value"), F.col("date_value"), F.col("category_text"), rules.stored_description()),
@@ -211,9 +217,10 @@ def parse_puts(puts: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", rules.update_reason(F.col("malformed")))
 
 
-def valid_put_values(validated: DataFrame) -> DataFrame:
+def valid_put_values(validated: DataFrame, *keep: Column) -> DataFrame:
     """Valid replacement requests with the values they store."""
     return validated.filter(F.col("reason").isNull()).select(
+        *keep,
         "seq",
         F.col("expense_id").alias("id"),
         *_new_row(F.col("cost_value"), F.col("date_value"), F.col("category_text"), rules.stored_description()),
@@ -266,11 +273,6 @@ def delete_outcomes(deletes: DataFrame, ledger: DataFrame) -> DataFrame:
     return joined.select("seq", "expense_id", status.alias("status"))
 
 
-def apply_deletes(ledger: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Ledger without the rows whose id any delete request names."""
-    return ledger.join(deletes.select(F.col("expense_id").alias("id")), "id", "left_anti")
-
-
 def lookup_answers(lookups: DataFrame, ledger: DataFrame) -> DataFrame:
     """One answer per lookup: the row's values when the id exists."""
     rows = ledger.select(
@@ -319,11 +321,11 @@ def summary_answers(periods: DataFrame, sums: DataFrame) -> DataFrame:
     joined = present.join(sums.filter(F.col("n") > 0), ["_yy", "_mm"], "left")
     entry = F.when(
         F.col("category").isNotNull(),
-        F.struct("category", F.col("total").cast("double").alias("total_cost")),
+        F.struct("category", money.as_double(F.col("total")).alias("total_cost")),
     )
     answered = joined.groupBy("seq").agg(
         F.sort_array(F.collect_list(entry)).alias("category_totals"),
-        F.coalesce(F.sum("total"), F.lit(0).cast(S.MONEY_SUM_TYPE)).cast("double").alias("overall_total"),
+        money.as_double(money.add_up(F.col("total"))).alias("overall_total"),
     ).select("seq", F.lit(OK).alias("status"), "category_totals", "overall_total")
     missing = periods.filter(F.col("_missing")).select(
         "seq",
@@ -337,18 +339,10 @@ def summary_answers(periods: DataFrame, sums: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- outputs
 
 
-def write_outputs(spark: SparkSession, name: str, tables: dict[str, DataFrame], ledger: DataFrame | None) -> dict[str, DataFrame]:
-    """Write a run's tables (and new ledger version) to a fresh run folder; read them back."""
-    out_dir = session.new_work_dir(spark, name)
-    back = {}
-    for tname, df in tables.items():
-        path = f"{out_dir}/{tname}"
-        df.write.mode("errorifexists").parquet(path)
-        back[tname] = spark.read.schema(df.schema).parquet(path)
-    if ledger is not None:
-        L.write_table(ledger, f"{out_dir}/ledger")
-        back["ledger"] = L.read_table(spark, f"{out_dir}/ledger")
-    return back
+def lasting_ledger(spark: SparkSession, root: str, path: str | None = None) -> LedgerStore:
+    """The ledger at ``path``, or a new one in the work folder; both start from the snapshot under ``root``."""
+    session.prepare(spark)
+    return LedgerStore(spark, path or f"{session.new_work_dir(spark, 'ledger')}/lasting", L.snapshot_path(root))
 
 
 def _outcome_rows(validated: DataFrame, numbered: DataFrame) -> DataFrame:
@@ -367,7 +361,7 @@ def insert_rows(ledger_max: int, candidates: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _validated_posts(spark: SparkSession, root: str) -> DataFrame:
+def validated_posts(spark: SparkSession, root: str) -> DataFrame:
     """Parsed and judged posts, materialised once.
 
     The checkpoint parses each body once for every later use (outcomes,
@@ -378,7 +372,7 @@ def _validated_posts(spark: SparkSession, root: str) -> DataFrame:
     return session.reliable_checkpoint(parse_posts(Q.read_requests(spark, root, "expense_posts")))
 
 
-def _validated_forms(spark: SparkSession, root: str) -> DataFrame:
+def validated_forms(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
     return session.reliable_checkpoint(validate_forms(Q.read_requests(spark, root, "form_submissions")))
 
@@ -415,106 +409,109 @@ def run_post_field_checks(spark, root):
 
 def run_rejected_posts(spark, root):
     """Quarantine of rejected posts, exactly as received, written as a table."""
-    v = _validated_posts(spark, root)
+    v = validated_posts(spark, root)
     rejected = v.filter(F.col("reason").isNotNull()).select("seq", "received_at", "body", "reason")
-    return write_outputs(spark, "rejected_posts", {"rejected_posts": rejected}, None)["rejected_posts"]
+    path = f"{session.new_work_dir(spark, 'rejected_posts')}/rejected_posts"
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
-def run_add_expense_requests(spark, root):
-    """Apply single inserts: outcomes, quarantine and the new ledger version."""
-    ledger = snapshot(spark, root)
-    v = _validated_posts(spark, root)
-    numbered = insert_rows(sequence.max_id(ledger), post_inserts(v))
-    outcomes = _outcome_rows(v, numbered)
-    quarantine = v.filter(F.col("reason").isNotNull()).select("seq", "received_at", "body", "reason")
-    new_ledger = ledger.unionByName(numbered.select(*S.LEDGER_COLUMNS))
-    out = write_outputs(spark, "add_expense", {"outcomes": outcomes, "rejected": quarantine}, new_ledger)
-    return out["outcomes"]
+def run_add_expense_requests(spark, root, path=None, run="expense_posts"):
+    """Apply single inserts: outcomes, quarantine and the ledger's new rows."""
+    store = lasting_ledger(spark, root, path)
+    if store.run_named(run) is None:
+        v = validated_posts(spark, root)
+        numbered = session.reliable_checkpoint(insert_rows(store.last.last_id, post_inserts(v)))
+        rejected = v.filter(F.col("reason").isNotNull()).select("seq", "received_at", "body", "reason")
+        apply_requests(store, run, numbered, reports={"outcomes": _outcome_rows(v, numbered), "rejected": rejected})
+    return store.report(run, "outcomes")
 
 
-def run_form_submission_requests(spark, root):
-    session.prepare(spark)
-    ledger = snapshot(spark, root)
-    v = _validated_forms(spark, root)
-    numbered = insert_rows(sequence.max_id(ledger), form_inserts(v))
-    outcomes = _outcome_rows(v, numbered)
-    new_ledger = ledger.unionByName(numbered.select(*S.LEDGER_COLUMNS))
-    out = write_outputs(spark, "form_submissions", {"outcomes": outcomes}, new_ledger)
-    return out["outcomes"]
+def run_form_submission_requests(spark, root, path=None, run="form_submissions"):
+    store = lasting_ledger(spark, root, path)
+    if store.run_named(run) is None:
+        v = validated_forms(spark, root)
+        numbered = session.reliable_checkpoint(insert_rows(store.last.last_id, form_inserts(v)))
+        apply_requests(store, run, numbered, reports={"outcomes": _outcome_rows(v, numbered)})
+    return store.report(run, "outcomes")
 
 
-def _parsed_bulk(spark, root):
+def parsed_bulk(spark, root):
     session.prepare(spark)
     return session.reliable_checkpoint(parse_bulk(Q.read_requests(spark, root, "bulk_posts")))
 
 
 def run_json_batch_explode(spark, root):
-    return batch_explode(_parsed_bulk(spark, root))
+    return batch_explode(parsed_bulk(spark, root))
 
 
 def run_bulk_row_dispositions(spark, root):
-    return bulk_row_dispositions(_parsed_bulk(spark, root))
+    return bulk_row_dispositions(parsed_bulk(spark, root))
 
 
-def run_bulk_expense_requests(spark, root):
-    ledger = snapshot(spark, root)
-    parsed = _parsed_bulk(spark, root)
-    status = batch_status(parsed)
-    numbered = insert_rows(sequence.max_id(ledger), bulk_inserts(parsed, status))
-    outcomes = bulk_outcomes(status, numbered)
-    new_ledger = ledger.unionByName(numbered.select(*S.LEDGER_COLUMNS))
-    return write_outputs(spark, "bulk_expense", {"outcomes": outcomes}, new_ledger)["outcomes"]
+def run_bulk_expense_requests(spark, root, path=None, run="bulk_posts"):
+    store = lasting_ledger(spark, root, path)
+    if store.run_named(run) is None:
+        parsed = parsed_bulk(spark, root)
+        status = batch_status(parsed)
+        numbered = session.reliable_checkpoint(insert_rows(store.last.last_id, bulk_inserts(parsed, status)))
+        apply_requests(store, run, numbered, reports={"outcomes": bulk_outcomes(status, numbered)})
+    return store.report(run, "outcomes")
 
 
 def all_inserts(spark: SparkSession, root: str) -> DataFrame:
     """Accepted inserts of posts, forms and batches as candidate rows (seq, pos, ...)."""
     session.prepare(spark)
-    posts = post_inserts(_validated_posts(spark, root))
-    forms = form_inserts(_validated_forms(spark, root))
-    parsed = _parsed_bulk(spark, root)
+    posts = post_inserts(validated_posts(spark, root))
+    forms = form_inserts(validated_forms(spark, root))
+    parsed = parsed_bulk(spark, root)
     batches = bulk_inserts(parsed, batch_status(parsed))
     return posts.unionByName(forms).unionByName(batches)
 
 
-def run_ledger_after_inserts(spark, root):
-    ledger = snapshot(spark, root)
-    numbered = insert_rows(sequence.max_id(ledger), all_inserts(spark, root))
-    new_ledger = ledger.unionByName(numbered.select(*S.LEDGER_COLUMNS))
-    return write_outputs(spark, "ledger_inserts", {}, new_ledger)["ledger"]
+def run_ledger_after_inserts(spark, root, path=None, run="inserts"):
+    store = lasting_ledger(spark, root, path)
+    if store.run_named(run) is None:
+        apply_requests(store, run, session.reliable_checkpoint(insert_rows(store.last.last_id, all_inserts(spark, root))))
+    return store.read()
 
 
-def _validated_puts(spark, root):
+def validated_puts(spark, root):
     session.prepare(spark)
     return session.reliable_checkpoint(parse_puts(Q.read_requests(spark, root, "expense_puts")))
 
 
-def run_update_expense_requests(spark, root):
-    ledger = snapshot(spark, root)
-    v = _validated_puts(spark, root)
-    outcomes = update_outcomes(v, ledger)
-    new_ledger = apply_updates(ledger, valid_put_values(v))
-    return write_outputs(spark, "update_expense", {"outcomes": outcomes}, new_ledger)["outcomes"]
+def run_update_expense_requests(spark, root, path=None, run="expense_puts"):
+    store = lasting_ledger(spark, root, path)
+    if store.run_named(run) is None:
+        v = validated_puts(spark, root)
+        known = session.reliable_checkpoint(store.find(v.select(F.col("expense_id").alias("id")).distinct()))
+        apply_requests(store, run, puts=valid_put_values(v), reports={"outcomes": update_outcomes(v, known)})
+    return store.report(run, "outcomes")
 
 
-def run_ledger_after_updates(spark, root):
-    ledger = snapshot(spark, root)
-    new_ledger = apply_updates(ledger, valid_put_values(_validated_puts(spark, root)))
-    return write_outputs(spark, "ledger_updates", {}, new_ledger)["ledger"]
+def run_ledger_after_updates(spark, root, path=None, run="expense_puts"):
+    store = lasting_ledger(spark, root, path)
+    run_update_expense_requests(spark, root, store.path, run)
+    store.refresh()
+    return store.read()
 
 
-def run_delete_expense_requests(spark, root):
-    session.prepare(spark)
-    ledger = snapshot(spark, root)
-    deletes = Q.read_requests(spark, root, "expense_deletes")
-    outcomes = delete_outcomes(deletes, ledger)
-    return write_outputs(spark, "delete_expense", {"outcomes": outcomes}, apply_deletes(ledger, deletes))["outcomes"]
+def run_delete_expense_requests(spark, root, path=None, run="expense_deletes"):
+    store = lasting_ledger(spark, root, path)
+    if store.run_named(run) is None:
+        deletes = session.reliable_checkpoint(Q.read_requests(spark, root, "expense_deletes"))
+        named = deletes.select("seq", F.col("expense_id").alias("id"))
+        known = session.reliable_checkpoint(store.find(named.select("id").distinct()))
+        apply_requests(store, run, deletes=named, reports={"outcomes": delete_outcomes(deletes, known)})
+    return store.report(run, "outcomes")
 
 
-def run_ledger_after_deletes(spark, root):
-    session.prepare(spark)
-    ledger = snapshot(spark, root)
-    deletes = Q.read_requests(spark, root, "expense_deletes")
-    return write_outputs(spark, "ledger_deletes", {}, apply_deletes(ledger, deletes))["ledger"]
+def run_ledger_after_deletes(spark, root, path=None, run="expense_deletes"):
+    store = lasting_ledger(spark, root, path)
+    run_delete_expense_requests(spark, root, store.path, run)
+    store.refresh()
+    return store.read()
 
 
 def run_get_expense_requests(spark, root):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
 from ledgerflow import session
-from ledgerflow.plans import reports
+from ledgerflow.plans import reports, requests
 from ledgerflow.sources import export
 from ledgerflow.sources import ledger as L
 
@@ -61,14 +61,19 @@ def run_ledger_rule_rejects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def run_delete_where(spark: SparkSession, root: str, column: str = "description",
-                     value: str = "Groceries") -> DataFrame:
-    """Remove rows equal on one column and store what remains as the ledger table."""
-    session.prepare(spark)
-    remaining = reports.delete_where(L.read_snapshot(spark, L.snapshot_path(root)), column, value)
-    path = f"{session.new_work_dir(spark, 'delete_where')}/ledger"
-    L.write_table(remaining, path)
-    return L.read_table(spark, path)
+def run_delete_where(spark: SparkSession, root: str, column: str = "description", value: str = "Groceries",
+                     path: str | None = None, run: str | None = None) -> DataFrame:
+    """Remove rows equal on one column from the ledger at ``path`` (a new one if None); return what remains.
+
+    Only the removed rows are written.
+    """
+    store = requests.lasting_ledger(spark, root, path)
+    run = run or f"delete {column} {value}"
+    if store.run_named(run) is None:
+        ledger = store.read()
+        gone = session.reliable_checkpoint(reports.where_equal(ledger, column, value).select("*", F.lit(False).alias("added")))
+        store.apply(run, gone, store.last.last_id, (0, 0, gone.count()))
+    return store.read()
 
 
 def run_expense_json_export(spark: SparkSession, root: str) -> DataFrame:

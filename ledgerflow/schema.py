@@ -110,9 +110,5 @@ MAX_DESCRIPTION_CHARS = 25
 # would lose cent precision in a DOUBLE.
 COST_UPPER_BOUND = 1e18
 
-# Sums of money are carried as decimals so that totals do not depend on the
-# order in which partitions are combined.
-MONEY_SUM_TYPE = "decimal(38,12)"
-
 # Arrival sequence given to rows of a ledger snapshot: before every request.
 SNAPSHOT_SEQ = -(2**63)

@@ -59,7 +59,7 @@ TOTALS_SCHEMA = T.StructType(
         T.StructField("year", T.IntegerType()),
         T.StructField("month", T.IntegerType()),
         T.StructField("category", T.StringType()),
-        T.StructField("total", T.DecimalType(38, 12)),
+        T.StructField("total", T.StructType([T.StructField("units", T.DecimalType(38, 0)), T.StructField("fraction", T.DecimalType(38, 18))])),
     ]
 )
 
@@ -165,16 +165,16 @@ def monthly_totals_stream(spark: SparkSession, log_folder: str, ledger: DataFram
         v = session.reliable_checkpoint(P.parse_posts(batch))
         created = P.post_inserts(v)
         partial = created.groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "category").agg(
-            money.exact_sum(F.col("cost")).cast("decimal(38,12)").alias("total")
+            money.exact_sum(F.col("cost")).alias("total")
         )
         outputs.write(batch_id, {"partial_totals": partial})
 
     _run(read_log_stream(spark, log_folder, "expense_posts"), handle, f"{work_dir}/checkpoint")
     base = ledger.groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "category").agg(
-        money.exact_sum(F.col("cost")).cast("decimal(38,12)").alias("total")
+        money.exact_sum(F.col("cost")).alias("total")
     )
     parts = base.unionByName(outputs.read("partial_totals", TOTALS_SCHEMA))
-    return parts.groupBy("year", "month", "category").agg(F.sum("total").cast("double").alias("total_cost"))
+    return parts.groupBy("year", "month", "category").agg(money.as_double(money.add_up(F.col("total"))).alias("total_cost"))
 
 
 MUTATION_LOGS = ("expense_posts", "bulk_posts", "form_submissions", "expense_puts", "expense_deletes")

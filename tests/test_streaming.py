@@ -49,7 +49,7 @@ def test_monthly_totals_stream_matches_batch(spark):
     ledger = P.snapshot(spark, root)
     work = tempfile.mkdtemp(prefix="ledgerflow-stream-")
     got = {(r.year, r.month, r.category): r.total_cost for r in SJ.monthly_totals_stream(spark, root, ledger, work).collect()}
-    v = P._validated_posts(spark, root)
+    v = P.validated_posts(spark, root)
     new_rows = P.post_inserts(v).select("cost", "date", "category", "description").withColumn("id", F.lit(0).cast("bigint"))
     want = reports.monthly_category_totals(ledger.unionByName(new_rows))
     want = {(r.year, r.month, r.category): r.total_cost for r in want.collect()}
