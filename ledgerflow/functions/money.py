@@ -45,7 +45,9 @@ def exact(cost: Column, sign: Column | int = 1) -> Column:
     small = F.when(F.abs(cost) < _MAX_WITH_FRACTION, cost).cast("decimal(38,18)")
     units = F.coalesce(F.floor(small).cast("decimal(38,0)"), F.when(small.isNull(), cost).cast("decimal(38,0)"))
     fraction = F.coalesce(small - F.floor(small), F.lit(0))
-    return F.struct((units * F.lit(sign)).alias("units"), (fraction * F.lit(sign)).alias("fraction")).cast(AMOUNT_TYPE)
+    # A product would lose places after the point; a change of sign keeps them.
+    parts = {"units": units, "fraction": fraction}
+    return F.struct(*[F.when(F.lit(sign) < 0, -x).otherwise(x).alias(part) for part, x in parts.items()]).cast(AMOUNT_TYPE)
 
 
 def add_up(amounts: Column) -> Column:

@@ -8,6 +8,7 @@ most eight rows per month, so no report moves ledger rows to one task.
 
 from __future__ import annotations
 
+import calendar
 import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schema as S
 from ledgerflow.functions import dates, money
 from ledgerflow.sources import ledger as L
+from ledgerflow.sources.ledger_store import LedgerStore
 
 
 
@@ -186,6 +188,14 @@ _INT_TEXT = re.compile(r"^\s*[+-]?[0-9]+\s*$")
 _YEAR_TEXT = re.compile(r"[0-9]{4}")
 
 
+def _month_number(month: str, year: str) -> int | None:
+    """The month asked for, None when there is no such month."""
+    if not _INT_TEXT.match(month):
+        raise ValueError(f"month is not an integer: {month!r}")
+    number = int(month.strip())
+    return number if 1 <= number <= 12 and _YEAR_TEXT.fullmatch(year) else None
+
+
 def list_expenses(
     ledger: DataFrame,
     month: str | None = None,
@@ -201,18 +211,20 @@ def list_expenses(
     """
     out = ledger
     if month and year:
-        if not _INT_TEXT.match(month):
-            raise ValueError(f"month is not an integer: {month!r}")
-        m = int(month.strip())
-        if not (1 <= m <= 12) or not _YEAR_TEXT.fullmatch(year):
-            out = out.filter(F.lit(False))
-        else:
-            out = _in_month(out, int(year), m)
+        number = _month_number(month, year)
+        out = _in_month(out, int(year), number) if number else out.filter(F.lit(False))
     if category and category != "All":
         out = out.filter(F.col("category") == F.lit(category))
     return out.select(*S.LEDGER_COLUMNS)
 
 
+def list_stored(store: LedgerStore, month: str | None = None, year: str | None = None, category: str | None = None) -> DataFrame:
+    """:func:`list_expenses` of a lasting ledger; a month's listing opens only that month's folders."""
+    number = _month_number(month, year) if month and year else None
+    days = [f"{year}-{number:02d}-{day:02d}" for day in (1, calendar.monthrange(int(year), number)[1])] if number and int(year) else []
+    return list_expenses(store.read(*days), month, year, category)
+
+
 def filter_category(ledger: DataFrame, category: str) -> DataFrame:
     return ledger.filter(F.col("category") == F.lit(category))
 
@@ -345,7 +357,10 @@ def run_display_projection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_list_expenses(spark: SparkSession, root: str, month: str | None = None,
-                      year: str | None = None, category: str | None = None) -> DataFrame:
+                      year: str | None = None, category: str | None = None, path: str | None = None) -> DataFrame:
+    """List the snapshot under ``root``, or the lasting ledger at ``path``."""
+    if path:
+        return list_stored(LedgerStore(spark, path, L.snapshot_path(root)), month, year, category)
     return list_expenses(_ledger(spark, root), month, year, category)
 
 
