@@ -42,17 +42,17 @@ class LanguageCodes:
 
 def trigram_features(column: pa.Array) -> Iterator[np.ndarray]:
     """Unit vectors of hashed letter-trigram frequencies, some rows at a time."""
-    for lo, hi, data, offsets in blocks(column, block_rows=1000):
+    for lo, hi, data, offsets in blocks(column, block_rows=500):
         rows = hi - lo
         folded = fold_case(data)
         folded = np.where(_LETTER[folded], folded, np.uint8(32)).astype(np.uint32)
-        row = np.repeat(np.arange(rows), np.diff(offsets))
+        row = np.repeat(np.arange(rows, dtype=np.int32), np.diff(offsets))
         padded = np.concatenate((np.full(1, 32, np.uint32), folded, np.full(1, 32, np.uint32)))
         left, right = padded[:-2].copy(), padded[2:].copy()
         left[offsets[:-1][np.diff(offsets) > 0]] = 32
         right[offsets[1:][np.diff(offsets) > 0] - 1] = 32
         keys = ((left << np.uint32(16)) | (folded << np.uint32(8)) | right) * np.uint32(2654435761)
-        slot = (keys >> np.uint32(21)).astype(np.int64)
+        slot = (keys >> np.uint32(21)).astype(np.int32)
         used = folded != 32
         counts = np.bincount(row[used] * FEATURES + slot[used], minlength=rows * FEATURES)
         values = np.sqrt(counts.reshape(rows, FEATURES)).astype(np.float32)

@@ -12,8 +12,10 @@ over the cluster by content:
    sorted together in a suffix array, built by two-stage sorting: only suffixes
    smaller than their successors are sorted directly, bucket scans induce the
    rest.  Neighbours in the array that agree in ``length`` bytes are repeats.
-3. An anchor with very many distinct passages is dealt to several arrays, whose
-   distinct windows are then matched by their hashes.
+3. Too many distinct passages for one array are dealt to several.  Passages that
+   share a window agree around their anchor: in half of the window before it or
+   in half behind it.  So each is dealt twice, by what stands before its anchor
+   and by what stands behind.  Groups that stay large are halved again.
 
 Repeats can also be told by a number of words.  The same search then runs over
 texts in which every word is its 8-byte hash, so that words are of one length.
@@ -24,9 +26,12 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +42,9 @@ LENGTH = 400
 GRAM = 16
 MAX_STARTS = 1024
 _PLACE_BITS = np.uint64(24)
-_SEGMENT = 1 << 22
-PASSAGES_PER_ARRAY = 4000
-ARRAY_BYTES = 1 << 21
+_SEGMENT = 1 << 20
+PASSAGES_PER_ARRAY = 2000
+ARRAY_BYTES = 1 << 20
 WORD_BYTES = 8
 _SPACE = np.zeros(256, bool)
 _SPACE[[*range(9, 14), *range(28, 33)]] = True
@@ -54,16 +59,13 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return runs(~blank, offsets)
 
 
-def coded_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of (doc_id, text) with every word replaced by its hash of WORD_BYTES bytes, without spaces."""
-    for batch in batches:
-        for lo, hi, data, offsets in blocks(batch.column("text")):
-            starts, ends = word_spans(data, offsets)
-            codes = span_hash(prefix_hash(data), starts, ends)
-            cuts = (np.searchsorted(starts, offsets) * WORD_BYTES).astype(np.int32)
-            text = pa.Array.from_buffers(pa.binary(), hi - lo, [None, pa.py_buffer(cuts), pa.py_buffer(codes)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(lo, hi - lo), text], ["doc_id", "text"])
-
+def coded(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """First row and texts of each block, with every word replaced by its hash of WORD_BYTES bytes, without spaces."""
+    for lo, hi, data, offsets in blocks(column):
+        starts, ends = word_spans(data, offsets)
+        codes = span_hash(prefix_hash(data), starts, ends)
+        cuts = (np.searchsorted(starts, offsets) * WORD_BYTES).astype(np.int32)
+        yield lo, pa.Array.from_buffers(pa.binary(), hi - lo, [None, pa.py_buffer(cuts), pa.py_buffer(codes)])
 
 
 def anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -191,12 +193,8 @@ class SuffixArray:
         return np.concatenate(done)
 
 
-def repeated_starts(text: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of ``length`` bytes that start at ``valid`` positions and occur there twice or more.
-
-    Returns whether each position is such a start, the window hashes of all
-    valid starts in suffix order, and those starts.
-    """
+def repeated_starts(text: np.ndarray, valid: np.ndarray, length: int) -> np.ndarray:
+    """Whether a window of ``length`` bytes that occurs at two ``valid`` positions or more starts at each position."""
     order = SuffixArray(text, length).order
     order = order[order < len(text)]
     order = order[valid[order]]
@@ -205,179 +203,273 @@ def repeated_starts(text: np.ndarray, valid: np.ndarray, length: int) -> tuple[n
     repeated = np.zeros(len(text), bool)
     repeated[order[1:][same]] = True
     repeated[order[:-1][same]] = True
-    return repeated, window, order
+    return repeated
 
 
-FOUND = "doc_id long, start int, starts int, window long, open boolean"
+FOUND = "doc_id long, start int, starts int, worded boolean"
+_PIECE = "anchor long, worded boolean, n long, doc_id long, start int, starts int, copies long, piece binary"
 
 
-def sort_passages(length: int, step: int):
-    """Find the repeats among passages that arrive ordered by (anchor, part).
-
-    Only windows that start at multiples of ``step`` bytes in their text count.
-
-    Emits runs of repeated window starts (window is null) and, for anchors in
-    several parts, one row for each distinct window, open if not yet repeated.
-    """
+def sort_passages(length: int, word_length: int):
+    """Find the repeats among passages that arrive ordered by (worded, anchor, part); emits runs of window starts."""
 
     def search(group: pa.Table) -> pa.RecordBatch:
-        pieces = group.column("piece").to_pylist()
-        doc_id, start, copies, parts = (group.column(c).to_numpy() for c in ("doc_id", "start", "copies", "parts"))
+        # A passage may have been dealt to several of the groups at hand.
+        spots = np.stack([group.column(c).to_numpy() for c in ("doc_id", "start")])
+        group = group.take(pa.array(np.sort(np.unique(spots, axis=1, return_index=True)[1])))
+        pieces, worded = group.column("piece").to_pylist(), group.column("worded")[0].as_py()
+        size, step = (word_length, WORD_BYTES) if worded else (length, 1)
+        doc_id, start, copies = (group.column(c).to_numpy() for c in ("doc_id", "start", "copies"))
         sizes = np.array([len(p) for p in pieces])
         begins = np.cumsum(sizes) - sizes
         owner = np.repeat(np.arange(len(sizes)), sizes)
         text = np.frombuffer(b"".join(pieces), np.uint8)
         within = np.arange(len(text)) - begins[owner]
-        valid = (within <= sizes[owner] - length) & ((start[owner] + within) % step == 0)
-        repeated, window, order = repeated_starts(text, valid, length)
-        once = copies[owner] == 1  # passages with copies are known to be repeated as a whole
-        hits = np.flatnonzero(repeated & once)
+        valid = (within <= sizes[owner] - size) & ((start[owner] + within) % step == 0)
+        # Passages with copies are known to be repeated as a whole.
+        hits = np.flatnonzero(repeated_starts(text, valid, size) & (copies[owner] == 1))
         head = np.flatnonzero(np.append(True, (np.diff(hits) != step) | (np.diff(owner[hits]) != 0))) if len(hits) else hits
         run, at = (np.diff(np.append(head, len(hits))) - 1) * step + 1, hits[head]
-        distinct = np.append(True, window[1:] != window[:-1])[: len(window)] & (parts[owner[order]] > 1)
-        one, seen = order[distinct], window[distinct].view(np.int64)
-        rows = np.concatenate((at, one))
-        windows = pa.array(np.concatenate((np.zeros(len(at), np.int64), seen)), mask=np.arange(len(rows)) < len(at))
-        is_open = np.concatenate((np.zeros(len(at), bool), ~repeated[one] & once[one]))
-        starts = np.concatenate((run, np.ones(len(one), np.int64))).astype(np.int32)
-        place = (start[owner[rows]] + rows - begins[owner[rows]]).astype(np.int32)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc_id[owner[rows]]), pa.array(place), pa.array(starts), windows, pa.array(is_open)],
-            ["doc_id", "start", "starts", "window", "open"],
-        )
+        place = (start[owner[at]] + at - begins[owner[at]]).astype(np.int32)
+        flags = pa.array(np.full(len(at), worded))
+        return pa.RecordBatch.from_arrays([pa.array(doc_id[owner[at]]), pa.array(place), pa.array(run.astype(np.int32)), flags], ["doc_id", "start", "starts", "worded"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
         for batch in batches:
-            key = batch.column("anchor").to_numpy() * 31 + batch.column("part").to_numpy()
-            ends = np.append(np.flatnonzero(key[1:] != key[:-1]) + 1, len(key))
+            key = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("worded", "anchor", "part")])
+            ends = np.append(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1, key.shape[1])
             lo = 0
-            for hi in ends.tolist():
-                if size >= ARRAY_BYTES and key[lo] != last:
+            for hi in ends.tolist() if len(batch) else []:
+                here = tuple(key[:, lo])
+                if held and here != last and (size >= ARRAY_BYTES or here[0] != last[0]):
                     yield search(pa.Table.from_batches(held))
                     held, size = [], 0
                 part = batch.slice(lo, hi - lo)
                 held.append(part)
-                size += int(part.column("starts").to_numpy().sum()) + length * (hi - lo)
-                lo, last = hi, key[hi - 1]
+                size += pc.sum(pc.binary_length(part.column("piece"))).as_py()
+                lo, last = hi, here
         if held:
             yield search(pa.Table.from_batches(held))
 
     return run
 
 
-def find_passages(docs: DataFrame, length: int, worded: bool) -> DataFrame:
-    """The passages of every text, or of its coded words; coding them here saves a second Python worker."""
+def find_passages(docs: DataFrame, length: int, words: int | None) -> DataFrame:
+    """The passages of every text, and with ``words`` those of its coded words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in coded_batches(batches) if worded else batches:
-            for row, start, starts, anchor, places, content in passages(batch.column("text"), length):
+        for batch in batches:
+            text = batch.column("text")
+            found = ((0, False, p) for p in passages(text, length))
+            coded_found = ((lo, True, p) for lo, part in coded(text) for p in passages(part, words * WORD_BYTES)) if words else ()
+            for lo, worded, (row, start, starts, anchor, places, content) in chain(found, coded_found):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(starts.astype(np.int32)),
-                     pa.array(anchor), pa.array(places.astype(np.int32)), pa.array(content)],
-                    ["doc_id", "start", "starts", "anchor", "places", "content"],
+                    [batch.column("doc_id").take(pa.array(row + lo)), pa.array(np.full(len(row), worded)), pa.array(start.astype(np.int32)),
+                     pa.array(starts.astype(np.int32)), pa.array(anchor), pa.array(places.astype(np.int32)), pa.array(content)],
+                    ["doc_id", "worded", "start", "starts", "anchor", "places", "content"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start int, starts int, anchor long, places int, content long")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, worded boolean, start int, starts int, anchor long, places int, content long")
 
 
-def repeated_spans(docs: DataFrame, length: int, worded: bool = False) -> DataFrame:
-    """(doc_id, start, starts): runs of window starts whose windows occur elsewhere too.
+def take_pieces(packed: DataFrame, wanted: DataFrame, length: int, word_length: int) -> DataFrame:
+    """The bytes of the wanted passages (anchor, worded, n, doc_id, start, starts, copies); each text is unpacked once."""
+    spot = ["anchor", "worded", "n", "start", "starts", "copies"]
+    listed = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*spot)).alias("spots"))
 
-    With ``worded``, all places are in the coded words of the texts, and of the
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for doc_id, body, spots in zip(batch.column("doc_id"), batch.column("body"), batch.column("spots"), strict=True):
+                text = unpack(body.as_py())
+                values = spots.values
+                worded = values.field("worded").to_numpy(zero_copy_only=False)
+                codes = b"".join(part[0].as_py() for _, part in coded(pa.array([text.decode()]))) if worded.any() else b""
+                begin, starts = values.field("start").to_numpy(), values.field("starts").to_numpy()
+                end = begin + starts + np.where(worded, word_length, length) - 1
+                pieces = [(codes if w else text)[a:b] for w, a, b in zip(worded.tolist(), begin.tolist(), end.tolist(), strict=True)]
+                columns = {name: values.field(name) for name in spot} | {"doc_id": pa.array([doc_id.as_py()] * len(values), pa.int64()), "piece": pa.array(pieces, pa.binary())}
+                names = [part.split()[0] for part in _PIECE.split(", ")]
+                yield pa.RecordBatch.from_arrays([columns[name] for name in names], names)
+
+    return packed.join(listed, "doc_id").select("doc_id", "body", "spots").mapInArrow(run, _PIECE)
+
+
+def deal(pieces: DataFrame, length: int, word_length: int) -> tuple[DataFrame, DataFrame]:
+    """Split anchors with too many passages by what stands around the anchor.
+
+    A window that holds an anchor has ``a`` bytes before it.  Passages that
+    share a window with ``a`` between ``lo`` and ``hi`` agree in the ``lo`` bytes before the
+    anchor and in those that every such window has behind it.  Each step
+    halves the ranges of the groups that are still too large.  A range of one
+    number is a single window, which needs no sorting.
+
+    Returns the passages with their ``part``, and the runs found without sorting.
+    """
+
+    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, keys, ranges, places = [], [], [], []
+            columns = (batch.column(c).to_pylist() for c in ("piece", "worded", "lo", "hi", "part"))
+            for k, (piece, worded, lo, hi, part) in enumerate(zip(*columns, strict=True)):
+                size = word_length if worded else length
+                low = anchors(np.frombuffer(piece, np.uint8), size)
+                spots = np.unique(low & np.uint64((1 << 24) - 1)).tolist()
+                middle = (lo + hi) // 2
+                for first, last in {(lo, middle), (min(middle + 1, hi), hi)}:
+                    seen = {}
+                    for spot in spots:
+                        end = spot + size - last
+                        if spot >= first and end <= len(piece):
+                            context = piece[spot - first : end]
+                            seen.setdefault(hashlib.blake2b(context + first.to_bytes(4, "little"), digest_size=8).digest(), spot - first)
+                    rows += [k] * len(seen)
+                    keys += [int.from_bytes(key, "little", signed=True) for key in seen]
+                    ranges += [(first, last)] * len(seen)
+                    places += seen.values()
+            lows, highs = (pa.array([r[i] for r in ranges], pa.int32()) for i in range(2))
+            kept = batch.select(_NAMES).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(keys, pa.int64()), lows, highs, pa.array(places, pa.int32())], [*_NAMES, "part", "lo", "hi", "place"])
+
+    group, dealt_ddl = ["anchor", "worded", "part"], f"{_PIECE}, part long, lo int, hi int, place int"
+    whole = F.when(F.col("worded"), word_length).otherwise(length) - GRAM
+    fitting = pieces.where(F.col("n") <= PASSAGES_PER_ARRAY).withColumn("part", F.lit(0).cast("long"))
+    large = pieces.where(F.col("n") > PASSAGES_PER_ARRAY)
+    # Repeats inside one passage need no partner.
+    fitting = fitting.unionByName(large.withColumn("part", F.xxhash64("doc_id", "start")))
+    level = large.select("*", F.lit(0).cast("long").alias("part"), F.lit(0).alias("lo"), whole.cast("int").alias("hi"))
+    single = None
+    while not level.isEmpty():
+        dealt = reliable_checkpoint(level.mapInArrow(halve, dealt_ddl))
+        sizes = dealt.groupBy(*group).agg(F.count("*").alias("size")).where("size > 1")
+        dealt = dealt.join(reliable_checkpoint(sizes), group)
+        alone = dealt.where("lo = hi and copies = 1 and (not worded or (start + place) % 8 = 0)")
+        alone = alone.select("doc_id", (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("starts"), "worded")
+        single = alone if single is None else single.unionAll(alone)
+        fits = F.col("size") <= PASSAGES_PER_ARRAY
+        fitting = fitting.unionByName(dealt.where(fits & F.expr("lo < hi")).select(*fitting.columns))
+        level = dealt.where(~fits & F.expr("lo < hi")).drop("size", "place")
+    return fitting, single if single is not None else pieces.sparkSession.createDataFrame([], FOUND)
+
+
+_NAMES = [part.split()[0] for part in _PIECE.split(", ")]
+
+
+def repeated_spans(docs: DataFrame, packed: DataFrame, length: int, words: int | None) -> DataFrame:
+    """(doc_id, start, starts, worded): runs of window starts whose windows occur elsewhere too.
+
+    Where ``worded``, places are in the coded words of the texts, and of the
     starts in a run those at multiples of WORD_BYTES count.
     """
-    every = reliable_checkpoint(find_passages(docs, length, worded))
-    shared = every.groupBy("anchor").agg(
+    word_length = (words or 0) * WORD_BYTES
+    every = reliable_checkpoint(find_passages(docs, length, words))
+    key = ["anchor", "worded"]
+    shared = every.groupBy(*key).agg(
         F.sum("places").alias("places"), F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")
     )
-    shared = shared.where("places > 1").select("anchor", "mixed", "n", (F.col("places") > F.col("n")).alias("periodic"))
-    found = reliable_checkpoint(every.drop("places").join(reliable_checkpoint(shared), "anchor"))
+    shared = shared.where("places > 1").select(*key, "mixed", "n", (F.col("places") > F.col("n")).alias("periodic"))
+    found = reliable_checkpoint(every.drop("places").join(shared, key))
 
-    texts = found.groupBy("anchor", "content").agg(
+    texts = found.groupBy(*key, "content").agg(
         F.min(F.struct("doc_id", "start", "starts")).alias("first"), F.count("*").alias("copies"),
         F.first("mixed").alias("mixed"), F.first("periodic").alias("periodic"), F.first("n").alias("n"),
     )
-    texts = reliable_checkpoint(texts.select("anchor", "content", "first.*", "copies", "mixed", "periodic", "n"))
-    copied = reliable_checkpoint(texts.where("copies > 1").select("anchor", "content"))
-    whole = found.join(copied, ["anchor", "content"], "left_semi").select("doc_id", "start", "starts")
-
-    parts = F.ceil(F.col("n") / PASSAGES_PER_ARRAY)
-    sorted_together = texts.where("mixed or (periodic and copies = 1)").withColumn("parts", parts).withColumn("part", F.pmod("content", "parts"))
-    if worded:
-        docs = docs.select("doc_id", "text").mapInArrow(coded_batches, "doc_id long, text binary")
-    pieces = sorted_together.join(docs.select("doc_id", F.col("text").cast("binary").alias("bytes")), "doc_id").select(
-        "anchor", "part", "parts", "doc_id", "start", "starts", "copies",
-        F.substring("bytes", F.col("start") + 1, F.col("starts") + (length - 1)).alias("piece"),
-    )
-    dealt = pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-    sorted_ = reliable_checkpoint(dealt.mapInArrow(sort_passages(length, WORD_BYTES if worded else 1), FOUND))
-    runs = sorted_.where("window is null").select("doc_id", "start", "starts")
-    # Windows of anchors that were dealt to several arrays.
-    windows = sorted_.where("window is not null")
-    met = windows.groupBy("window").agg(F.count("*").alias("arrays")).where("arrays > 1")
-    late = windows.where("open").join(met, "window").select("doc_id", "start", "starts")
-    return whole.unionAll(runs).unionAll(late)
+    texts = reliable_checkpoint(texts.select(*key, "content", "first.*", "copies", "mixed", "periodic", "n"))
+    copied = texts.where("copies > 1").select(*key, "content")
+    whole = found.join(copied, [*key, "content"], "left_semi").select("doc_id", "start", "starts", "worded")
+
+    wanted = texts.where("mixed or (periodic and copies = 1)")
+    pieces = take_pieces(packed, wanted, length, word_length)
+    single = None
+    if not wanted.where(F.col("n") > PASSAGES_PER_ARRAY).isEmpty():
+        pieces, single = deal(reliable_checkpoint(pieces), length, word_length)
+    else:
+        pieces = pieces.withColumn("part", F.lit(0).cast("long"))
+    order = ["worded", "anchor", "part"]
+    dealt = pieces.select(*order, "doc_id", "start", "copies", "piece").repartition(*order).sortWithinPartitions(*order)
+    runs = reliable_checkpoint(dealt.mapInArrow(sort_passages(length, word_length), FOUND))
+    return whole.unionAll(runs) if single is None else whole.unionAll(runs).unionAll(single)
+
+
+def pack(docs: DataFrame) -> DataFrame:
+    """``docs`` with the UTF-8 text compressed as ``body``, for shuffles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            body = pa.array([squeeze(t.as_buffer() if len(t.as_buffer()) else b"") for t in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), body, batch.column("others")], ["doc_id", "body", "others"])
+
+    return docs.mapInArrow(run, f"doc_id long, body binary, others {docs.schema['others'].dataType.simpleString()}")
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None, cut_words: bool = True) -> DataFrame:
     """Cut every repeated passage out of the texts of ``docs`` (doc_id, text).
 
     A passage of ``length`` bytes or more counts, and with ``words`` also one of
     so many words, however short they are and whatever white space parts them.
+    Without ``cut_words`` the latter are only counted.
 
     Returns doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 (of
-    the remaining bytes), text (what remains, without characters cut in two)
+    the remaining bytes), repeated_words (how many stand in
+    repeated passages of ``words`` words; 0 without ``words``), text (what remains, without characters cut in two)
     and others, a struct of all further columns of ``docs``.  Texts are UTF-8
     bytes, null ones empty; all copies of a passage go, also within one text.
     doc_id is unique.
     """
     others = F.struct(*(docs[c] for c in docs.columns if c not in ("doc_id", "text")) or [F.lit(None).alias("none")])
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), others.alias("others"))
-    spans = repeated_spans(docs, length).withColumn("worded", F.lit(False))
-    if words:
-        found = repeated_spans(docs, words * WORD_BYTES, worded=True)
-        spans = spans.unionAll(found.withColumn("worded", F.lit(True)))
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "starts", "worded")).alias("spans"))
-
-    def gone_bytes(data: np.ndarray, found: pa.StructArray) -> np.ndarray:
-        """Whether each byte lies in a repeated passage."""
+    packed = pack(docs)
+    spans = repeated_spans(docs, packed, length, words).groupBy("doc_id").agg(F.collect_list(F.struct("start", "starts", "worded")).alias("spans"))
+
+    def covered(size: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        edge = np.zeros(size + 1, np.int32)
+        np.add.at(edge, begin, 1)
+        np.add.at(edge, end, -1)
+        return np.cumsum(edge)[:-1] > 0
+
+    def gone_bytes(data: np.ndarray, found: pa.StructArray) -> tuple[np.ndarray, int]:
+        """Whether each byte goes, and how many words stand in repeated passages of ``words`` words."""
         start, starts, worded = (found.field(k).to_numpy(zero_copy_only=False) for k in range(3))
-        begin, end = start[~worded], (start + starts)[~worded] + (length - 1)
+        begin, end, repeated = start[~worded], (start + starts)[~worded] + (length - 1), 0
         if worded.any():
             first, last = -(-start[worded] // WORD_BYTES), (start + starts - 1)[worded] // WORD_BYTES
             first, last = first[first <= last], last[first <= last]
             word_starts, word_ends = word_spans(data, np.array([0, len(data)]))
-            begin = np.append(begin, word_starts[first])
-            end = np.append(end, word_ends[last + words - 1])
-        edge = np.zeros(len(data) + 1, np.int32)
-        np.add.at(edge, begin, 1)
-        np.add.at(edge, end, -1)
-        return np.cumsum(edge)[:-1] > 0
+            repeated = int(covered(len(word_starts), first, last + words).sum())
+            if cut_words:
+                begin, end = np.append(begin, word_starts[first]), np.append(end, word_ends[last + words - 1])
+        return covered(len(data), begin, end), repeated
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
-            for text, found in zip(batch.column("text"), batch.column("spans"), strict=True):
-                data = text.as_buffer().to_pybytes()
+            for body, found in zip(batch.column("body"), batch.column("spans"), strict=True):
+                data = unpack(body.as_py())
                 if not found.is_valid:
-                    rows.append((len(data), 0, 0, data))
+                    rows.append((len(data), 0, 0, 0, data))
                     continue
-                gone = gone_bytes(np.frombuffer(data, np.uint8), found.values)
+                gone, repeated = gone_bytes(np.frombuffer(data, np.uint8), found.values)
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                rows.append((len(data), len(data) - len(kept), int((gone & ~np.append(False, gone[:-1])).sum()), kept))
-            columns = [pa.array([r[k] for r in rows], pa.int64()) for k in range(3)]
-            digests = pa.array([hashlib.sha256(r[3]).hexdigest() for r in rows], pa.string())
+                rows.append((len(data), len(data) - len(kept), int((gone & ~np.append(False, gone[:-1])).sum()), repeated, kept))
+            columns = [pa.array([r[k] for r in rows], pa.int64()) for k in range(4)]
+            digests = pa.array([hashlib.sha256(r[4]).hexdigest() for r in rows], pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *columns, digests, pa.array([r[3].decode("utf-8", "ignore") for r in rows], pa.string()), batch.column("others")],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "others"],
+                [batch.column("doc_id"), *columns[:3], digests, columns[3], pa.array([r[4].decode("utf-8", "ignore") for r in rows], pa.string()), batch.column("others")],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "repeated_words", "text", "others"],
             )
 
     kind = docs.schema["others"].dataType.simpleString()
-    schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string, others {kind}"
-    return docs.join(spans, "doc_id", "left").mapInArrow(cut, schema)
+    schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, repeated_words long, text string, others {kind}"
+    return packed.join(spans, "doc_id", "left").mapInArrow(cut, schema)
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove all passages of 400 bytes or more that occur more than once in the documents."""
-    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet")).drop("text", "others")
+    """Remove all passages of 400 bytes or more that occur more than once in the documents.
+
+    Words in repeated passages of over 50 words are counted beside that.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return remove_repeats(docs, words=51, cut_words=False).drop("text", "others")
