@@ -36,14 +36,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow_text import blocks, prefix_hash, runs, span_hash
-from ledgerflow.session import reliable_checkpoint
+from ledgerflow.session import new_work_dir
 
 LENGTH = 400
 GRAM = 16
 MAX_STARTS = 1024
 _PLACE_BITS = np.uint64(24)
 _SEGMENT = 1 << 20
-PASSAGES_PER_ARRAY = 2000
+PASSAGES_PER_ARRAY = 4000
 ARRAY_BYTES = 1 << 20
 WORD_BYTES = 8
 _SPACE = np.zeros(256, bool)
@@ -68,6 +68,13 @@ def coded(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         yield lo, pa.Array.from_buffers(pa.binary(), hi - lo, [None, pa.py_buffer(cuts), pa.py_buffer(codes)])
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """``table`` written to the shared work folder, in less space than a checkpoint takes."""
+    path = f"{new_work_dir(table.sparkSession, 'repeats')}/rows"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def anchors(data: np.ndarray, length: int) -> np.ndarray:
     """For every window of ``length`` bytes, its smallest 16-byte hash (high bits) and where that stands."""
     words = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
@@ -297,7 +304,7 @@ def take_pieces(packed: DataFrame, wanted: DataFrame, length: int, word_length:
 
 
 def deal(pieces: DataFrame, length: int, word_length: int) -> tuple[DataFrame, DataFrame]:
-    """Split anchors with too many passages by what stands around the anchor.
+    """Split the passages of anchors that have too many of them, by what stands around the anchor.
 
     A window that holds an anchor has ``a`` bytes before it.  Passages that
     share a window with ``a`` between ``lo`` and ``hi`` agree in the ``lo`` bytes before the
@@ -334,23 +341,20 @@ def deal(pieces: DataFrame, length: int, word_length: int) -> tuple[DataFrame, D
 
     group, dealt_ddl = ["anchor", "worded", "part"], f"{_PIECE}, part long, lo int, hi int, place int"
     whole = F.when(F.col("worded"), word_length).otherwise(length) - GRAM
-    fitting = pieces.where(F.col("n") <= PASSAGES_PER_ARRAY).withColumn("part", F.lit(0).cast("long"))
-    large = pieces.where(F.col("n") > PASSAGES_PER_ARRAY)
     # Repeats inside one passage need no partner.
-    fitting = fitting.unionByName(large.withColumn("part", F.xxhash64("doc_id", "start")))
-    level = large.select("*", F.lit(0).cast("long").alias("part"), F.lit(0).alias("lo"), whole.cast("int").alias("hi"))
-    single = None
+    fitting, single = pieces.withColumn("part", F.xxhash64("doc_id", "start")), None
+    level = pieces.select("*", F.lit(0).cast("long").alias("part"), F.lit(0).alias("lo"), whole.cast("int").alias("hi"))
     while not level.isEmpty():
-        dealt = reliable_checkpoint(level.mapInArrow(halve, dealt_ddl))
+        dealt = stored(level.mapInArrow(halve, dealt_ddl))
         sizes = dealt.groupBy(*group).agg(F.count("*").alias("size")).where("size > 1")
-        dealt = dealt.join(reliable_checkpoint(sizes), group)
+        dealt = dealt.join(stored(sizes), group)
         alone = dealt.where("lo = hi and copies = 1 and (not worded or (start + place) % 8 = 0)")
         alone = alone.select("doc_id", (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("starts"), "worded")
         single = alone if single is None else single.unionAll(alone)
         fits = F.col("size") <= PASSAGES_PER_ARRAY
         fitting = fitting.unionByName(dealt.where(fits & F.expr("lo < hi")).select(*fitting.columns))
         level = dealt.where(~fits & F.expr("lo < hi")).drop("size", "place")
-    return fitting, single if single is not None else pieces.sparkSession.createDataFrame([], FOUND)
+    return fitting, single
 
 
 _NAMES = [part.split()[0] for part in _PIECE.split(", ")]
@@ -363,33 +367,33 @@ def repeated_spans(docs: DataFrame, packed: DataFrame, length: int, words: int |
     starts in a run those at multiples of WORD_BYTES count.
     """
     word_length = (words or 0) * WORD_BYTES
-    every = reliable_checkpoint(find_passages(docs, length, words))
+    every = stored(find_passages(docs, length, words))
     key = ["anchor", "worded"]
     shared = every.groupBy(*key).agg(
         F.sum("places").alias("places"), F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")
     )
     shared = shared.where("places > 1").select(*key, "mixed", "n", (F.col("places") > F.col("n")).alias("periodic"))
-    found = reliable_checkpoint(every.drop("places").join(shared, key))
+    found = stored(every.drop("places").join(shared, key))
 
     texts = found.groupBy(*key, "content").agg(
         F.min(F.struct("doc_id", "start", "starts")).alias("first"), F.count("*").alias("copies"),
         F.first("mixed").alias("mixed"), F.first("periodic").alias("periodic"), F.first("n").alias("n"),
     )
-    texts = reliable_checkpoint(texts.select(*key, "content", "first.*", "copies", "mixed", "periodic", "n"))
+    texts = stored(texts.select(*key, "content", "first.*", "copies", "mixed", "periodic", "n"))
     copied = texts.where("copies > 1").select(*key, "content")
     whole = found.join(copied, [*key, "content"], "left_semi").select("doc_id", "start", "starts", "worded")
 
     wanted = texts.where("mixed or (periodic and copies = 1)")
-    pieces = take_pieces(packed, wanted, length, word_length)
-    single = None
-    if not wanted.where(F.col("n") > PASSAGES_PER_ARRAY).isEmpty():
-        pieces, single = deal(reliable_checkpoint(pieces), length, word_length)
-    else:
-        pieces = pieces.withColumn("part", F.lit(0).cast("long"))
+    fits = F.col("n") <= PASSAGES_PER_ARRAY
+    pieces = take_pieces(packed, wanted.where(fits), length, word_length).withColumn("part", F.lit(0).cast("long"))
+    found_alone = None
+    if not wanted.where(~fits).isEmpty():
+        large, found_alone = deal(stored(take_pieces(packed, wanted.where(~fits), length, word_length)), length, word_length)
+        pieces = pieces.unionByName(large)
     order = ["worded", "anchor", "part"]
     dealt = pieces.select(*order, "doc_id", "start", "copies", "piece").repartition(*order).sortWithinPartitions(*order)
-    runs = reliable_checkpoint(dealt.mapInArrow(sort_passages(length, word_length), FOUND))
-    return whole.unionAll(runs) if single is None else whole.unionAll(runs).unionAll(single)
+    runs = stored(dealt.mapInArrow(sort_passages(length, word_length), FOUND))
+    return whole.unionAll(runs) if found_alone is None else whole.unionAll(runs).unionAll(found_alone)
 
 
 def pack(docs: DataFrame) -> DataFrame:
