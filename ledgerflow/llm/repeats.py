@@ -18,7 +18,7 @@ over the cluster by content:
    and by what stands behind.  Groups that stay large are halved again.
 
 Repeats can also be told by a number of words.  The same search then runs over
-texts in which every word is its 8-byte hash, so that words are of one length.
+texts in which every word is its 4-byte hash, so that words are of one length.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ _PLACE_BITS = np.uint64(24)
 _SEGMENT = 1 << 20
 PASSAGES_PER_ARRAY = 4000
 ARRAY_BYTES = 1 << 20
-WORD_BYTES = 8
+WORD_BYTES = 4
 _SPACE = np.zeros(256, bool)
 _SPACE[[*range(9, 14), *range(28, 33)]] = True
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
@@ -63,7 +63,7 @@ def coded(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """First row and texts of each block, with every word replaced by its hash of WORD_BYTES bytes, without spaces."""
     for lo, hi, data, offsets in blocks(column):
         starts, ends = word_spans(data, offsets)
-        codes = span_hash(prefix_hash(data), starts, ends)
+        codes = (span_hash(prefix_hash(data), starts, ends) >> np.uint64(32)).astype(np.uint32)
         cuts = (np.searchsorted(starts, offsets) * WORD_BYTES).astype(np.int32)
         yield lo, pa.Array.from_buffers(pa.binary(), hi - lo, [None, pa.py_buffer(cuts), pa.py_buffer(codes)])
 
@@ -348,7 +348,7 @@ def deal(pieces: DataFrame, length: int, word_length: int) -> tuple[DataFrame, D
         dealt = stored(level.mapInArrow(halve, dealt_ddl))
         sizes = dealt.groupBy(*group).agg(F.count("*").alias("size")).where("size > 1")
         dealt = dealt.join(stored(sizes), group)
-        alone = dealt.where("lo = hi and copies = 1 and (not worded or (start + place) % 8 = 0)")
+        alone = dealt.where(f"lo = hi and copies = 1 and (not worded or (start + place) % {WORD_BYTES} = 0)")
         alone = alone.select("doc_id", (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("starts"), "worded")
         single = alone if single is None else single.unionAll(alone)
         fits = F.col("size") <= PASSAGES_PER_ARRAY
