@@ -6,6 +6,7 @@ at most the running stage.
 
 The first stage gives every row a key of its own, ROW_KEY, which is stored with
 its result.  Later stages tell rows apart by it, so doc_id may be null or repeated.
+A column of that name in the documents is replaced.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ ROW_KEY = "row_key"
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in some language: those with text to tell it by."""
-    found = identify_languages(docs, learn_languages(docs))
+    docs = docs.drop(ROW_KEY)
+    # The documents' own columns travel apart, so none clashes with what is found.
+    found = identify_languages(docs.select("text", F.struct(*docs.columns).alias("document")), learn_languages(docs))
     kept = found.where(F.col("lang_pred") != UNDETERMINED)
-    return kept.select(*docs.columns, F.monotonically_increasing_id().alias(ROW_KEY))
+    return kept.select("document.*", F.monotonically_increasing_id().alias(ROW_KEY))
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
