@@ -74,9 +74,17 @@ def fit_codes(features: np.ndarray, languages: list[str], ridge: float = 0.1) ->
     names = sorted(set(languages))
     codes = codewords(len(names))
     target = codes[[names.index(x) for x in languages]]
-    x = np.hstack([features, np.ones((len(features), 1), np.float32)]).astype(np.float64)
-    weights = np.linalg.solve(x.T @ x + ridge * np.eye(x.shape[1]), x.T @ target)
-    right = ((x @ weights) * target > 0).mean(axis=0)
+    # The normal equations are summed over some rows at a time, to hold no second copy of the features.
+    size = features.shape[1] + 1
+    square, product = np.zeros((size, size)), np.zeros((size, codes.shape[1]))
+    for lo in range(0, len(features), 256):
+        x = np.ones((len(features[lo : lo + 256]), size))
+        x[:, :-1] = features[lo : lo + 256]
+        square += x.T @ x
+        product += x.T @ target[lo : lo + 256]
+    square[np.diag_indices(size)] += ridge
+    weights = np.linalg.solve(square, product)
+    right = ((features @ weights[:-1].astype(np.float32) + weights[-1]) * target > 0).mean(axis=0)
     bit_weights = np.log(np.clip(right, 0.501, 0.999) / np.clip(1 - right, 0.001, 0.499))
     return LanguageCodes(names, codes, weights.astype(np.float32), bit_weights / bit_weights.sum())
 
@@ -96,8 +104,13 @@ def learn_languages(labelled: DataFrame, per_language: int = 1000) -> LanguageCo
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "features"])
 
     rows = sample.select("lang", "text").mapInArrow(features, "lang string, features binary").toArrow()
-    matrix = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
-    return fit_codes(matrix, rows["lang"].to_pylist()) if len(matrix) else None
+    if not len(rows):
+        return None
+    languages, matrix = rows["lang"].to_pylist(), np.empty((len(rows), FEATURES), np.float32)
+    for k, value in enumerate(rows["features"]):
+        matrix[k] = np.frombuffer(value.as_buffer(), np.float32)
+    del rows
+    return fit_codes(matrix, languages)
 
 
 def decode(features: np.ndarray, model: LanguageCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
