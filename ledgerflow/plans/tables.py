@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
 from ledgerflow import session
+from ledgerflow.functions import dates
 from ledgerflow.plans import reports, requests
 from ledgerflow.sources import export
 from ledgerflow.sources import ledger as L
@@ -23,13 +24,13 @@ def store_checked(spark: SparkSession, ledger: DataFrame, out_dir: str) -> tuple
 
     Returns (stored rows, quarantined rows), both read back from storage.
     """
-    checked = session.reliable_checkpoint(L.check_rules(ledger))
-    good = checked.filter(F.col("reason").isNull()).select(*S.LEDGER_COLUMNS)
-    bad = checked.filter(F.col("reason").isNotNull())
-    table, quarantine = f"{out_dir}/ledger", f"{out_dir}/ledger_rejects"
-    L.write_table(good, table)
-    bad.write.mode("errorifexists").parquet(quarantine)
-    return L.read_table(spark, table), spark.read.parquet(quarantine)
+    checked = L.check_rules(ledger).withColumn("kept", F.col("reason").isNull())
+    order = ["kept", L.PARTITION_COLUMN, "category", "date"]
+    laid_out = checked.withColumn(L.PARTITION_COLUMN, dates.year_month(F.col("date"))).repartitionByRange(*order, "id").sortWithinPartitions(*order)
+    # One pass writes both, each under a folder of its own.
+    laid_out.write.mode("errorifexists").partitionBy("kept", L.PARTITION_COLUMN).parquet(f"{out_dir}/checked")
+    back = spark.read.schema(f"{S.LEDGER_DDL}, reason STRING, kept BOOLEAN, {L.PARTITION_COLUMN} INT").parquet(f"{out_dir}/checked")
+    return back.where("kept").select(*S.LEDGER_COLUMNS), back.where("not kept").select(*S.LEDGER_COLUMNS, "reason")
 
 
 def run_ledger_create(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:

@@ -57,9 +57,8 @@ def create(spark: SparkSession, path: str) -> DataFrame:
     this twice gives the same result as once.
     """
     if not _exists(spark, path):
-        # One file without rows in a month folder of its own carries the schema.
-        empty = spark.createDataFrame([], S.LEDGER_SCHEMA).coalesce(1)
-        empty.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{PARTITION_COLUMN}=0")
+        # One file without rows carries the five columns.
+        spark.createDataFrame([], S.LEDGER_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
     return read_existing(spark, path)
 
 

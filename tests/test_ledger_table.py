@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
-from ledgerflow.plans import reports
+from ledgerflow.plans import reports, tables
 from ledgerflow.sources import ledger as L
 
 
@@ -23,7 +23,16 @@ def test_new_table_can_be_read_without_a_schema(spark, tmp_path):
     path = str(tmp_path / "ledger")
     assert L.create(spark, path).count() == 0
     plain = spark.read.parquet(path)
-    assert set(S.LEDGER_COLUMNS) <= set(plain.columns) and plain.count() == 0
+    assert plain.columns == S.LEDGER_COLUMNS and plain.count() == 0
+
+
+def test_rule_breakers_are_set_aside_in_one_pass(spark, tmp_path):
+    good = made_up_ledger(spark, 10)
+    bad = good.where("id < 3").withColumn("id", F.col("id") + 100).withColumn("cost", -F.col("cost"))
+    stored, refused = tables.store_checked(spark, good.unionByName(bad), str(tmp_path))
+    assert sorted(r.id for r in stored.collect()) == list(range(10))
+    assert {(r.id, r.reason) for r in refused.collect()} == {(k, "cost_not_positive") for k in (100, 101, 102)}
+    assert tables.store_checked(spark, good, str(tmp_path / "good"))[1].isEmpty()
 
 
 def test_month_read_opens_one_folder(spark, tmp_path):

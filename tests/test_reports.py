@@ -59,11 +59,10 @@ def test_list_expenses_filters(spark):
         reports.list_expenses(ledger, "abc", "2024")
 
 
-def test_month_filter_prunes_stored_table(spark, tmp_path):
-    root = sf_dir("0.01")
-    stored = tables.store_checked(spark, requests.snapshot(spark, root), str(tmp_path))[0]
+def test_month_filter_reaches_the_stored_table(spark, tmp_path):
+    stored = tables.store_checked(spark, requests.snapshot(spark, sf_dir("0.01")), str(tmp_path))[0]
     plan = reports.list_expenses(stored, "3", "2024")._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "date" in plan
+    assert "GreaterThanOrEqual(date,2024-03-01)" in plan and "LessThan(date,2024-04-01)" in plan
 
 
 def test_empty_month_total_and_summary(spark):
@@ -86,6 +85,14 @@ def test_currency_text_rounds_half_up(spark):
     assert got == ["$2.68", "$0.50", "$1234.50", "$99999999.99", "$0.01"]
 
 
+def test_very_large_and_small_costs_add_up(spark):
+    # Made-up costs far from real ones.
+    costs = spark.createDataFrame([(1, 4e-13, "Food"), (2, 1e27, "Food"), (3, 0.25, "Gas")], "id long, cost double, category string")
+    ledger = costs.select("id", "cost", F.lit("2024-03-09").cast("date").alias("date"), "category", F.lit("x").alias("description"))
+    assert [r.total_text for r in reports.monthly_summary(ledger).collect()] == [f"${10**27}.00", "$0.25", f"${10**27}.25"]
+    assert reports.summary_documents(ledger).first().overall_total == 1e27
+
+
 def test_ledger_table_rules(spark):
     import datetime as dt
     from ledgerflow.sources import ledger as L
