@@ -93,11 +93,24 @@ def embedded_dictionary(frame: bytes) -> zstandard.ZstdCompressionDict:
 
 
 def compress_record(record: bytes, dictionary: zstandard.ZstdCompressionDict) -> bytes:
-    """One frame; another level if the compressed bytes happen to hold a separator."""
+    """One frame; another level if the compressed bytes happen to hold a separator.
+
+    A record that holds separators itself may keep them at every level.  Then a
+    new block begins inside each, whose header breaks it up.
+    """
     for level in range(3, 20):
         frame = zstandard.ZstdCompressor(level, dict_data=dictionary).compress(record)
         if _SEPARATOR not in frame:
             return frame
+    half = len(_SEPARATOR) // 2
+    first, *others = record.split(_SEPARATOR)
+    pieces = [first, *(_SEPARATOR[half:] + other for other in others)]
+    pieces = [piece + _SEPARATOR[:half] for piece in pieces[:-1]] + pieces[-1:]
+    stream = zstandard.ZstdCompressor(3, dict_data=dictionary).compressobj(size=len(record))
+    blocks = [stream.compress(piece) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for piece in pieces]
+    frame = b"".join(blocks) + stream.flush()
+    if _SEPARATOR not in frame:
+        return frame
     raise ValueError("no compression level keeps the separator out of a record")
 
 

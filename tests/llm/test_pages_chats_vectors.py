@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import zstandard
 
 from ledgerflow.llm import chat_format, embedding_dedup, page_text, warc
 
@@ -23,6 +24,16 @@ def test_archive_round_trip(spark, tmp_path):
     assert warc.read_archive(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_records_that_hold_separators_are_compressed():
+    # Bytes made up for the test: they don't compress, so separators would stay as they are.
+    noise = np.random.default_rng(4).integers(0, 256, 3000, np.uint8).tobytes()
+    record = noise[:1000] + warc._SEPARATOR + noise[1000:] + warc._SEPARATOR * 2
+    dictionary = zstandard.ZstdCompressionDict(noise[:100] * 20)
+    frame = warc.compress_record(record, dictionary)
+    assert warc._SEPARATOR not in frame
+    assert zstandard.ZstdDecompressor(dict_data=dictionary).decompress(frame) == record
+
+
 def test_chat_round_trip(spark):
     imitation = r"\### Assistant: </turn> ok"
     turns = [(1, 1, "assistant", imitation), (1, 0, "user", "####\\"), (2, 0, "assistant", None), (2, 1, None, "x"), (3, 0, "a: b", "</turn>\n")]
