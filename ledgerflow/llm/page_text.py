@@ -1,21 +1,23 @@
 """Main-text extraction from web pages by wrapper induction.
 
 Pages of one host come from one template.  Their DOM trees are aligned by
-simple tree matching: nodes whose text stays the same are template, nodes whose
-text varies are content.  The smallest container that holds nearly all varying
-text of a host's pages becomes that host's wrapper, and every page of the host
-is read through it.  Elements that never hold an article's text (navigation,
-footers, forms, adverts, notices, reader comments and the like) are left out
-everywhere.  A host whose pages show no variation, such as one with a single
-page, is read from the container with the most text.
+simple tree matching: texts that stay the same at one place are template, slots
+whose text varies are content.  A host's wrapper is the list of its template's
+texts; every page of the host is read without them, and all else is kept.
+
+Some parts of a page vary and are no article either: menus, footers, forms,
+adverts, reader comments and the like.  They are told by their element or by
+its class, id or role, and left out before the alignment.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,28 +25,39 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import new_work_dir
 
+SAMPLE_PAGES = 16
+MIN_PAGES = 3
+TEMPLATE_SHARE = 0.8
+WRAPPERS = "host string, template array<long>"
+
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
     re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_WORDS = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style title textarea noscript iframe template xmp".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
-CONTAINERS = frozenset("body main article section div td".split())
 NEVER_CONTENT = frozenset(
     "head nav header footer aside form button select option dialog menu svg math object canvas audio video map".split()
 ) | RAW
-# Words in an element's class, id or role that mark it as no part of an article.
+# Words that mark an element as no part of an article, if its class, id or role says nothing else.
 NOISE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo related search "
     "share sidebar social sponsored subscribe".split()
 )
+COMMENT_WORDS = frozenset(("comment", "comments"))
+# Words that say how such an element looks or where it stands, not what it is about.
+NEUTRAL_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons column container content footer form global header icons inner item "
+    "items left link links list main outer page panel post posts primary reader right secondary section site slot text thread top "
+    "unit user widget wrap wrapper".split()
+)
 # An open element of the key's kind ends when one of its set starts.
 CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"},
@@ -54,22 +67,42 @@ LISTS = frozenset("ul ol dl table body article main section div".split())
 
 
 class Node:
-    """One element: its label, whether it can hold content, its children and its own text."""
+    """One element: what it is, where it stands and whether it can hold an article's text."""
 
-    __slots__ = ("tag", "label", "parent", "noise", "children", "text")
+    __slots__ = ("tag", "parent", "noise", "place", "inside")
 
-    def __init__(self, tag: str, label: str, parent: Node | None, noise: bool):
-        self.tag, self.label, self.parent, self.noise = tag, label, parent, noise
-        self.children: list[Node] = []
-        self.text: list[str] = []
+    def __init__(self, tag: str, parent: Node | None, noise: bool, label: str = ""):
+        self.tag, self.parent, self.noise = tag, parent, noise
+        self.inside = tag in ("article", "main") or bool(parent and parent.inside)
+        # The place names the labels from the root down to here, whatever the depth, in eight bytes.
+        self.place = parent.place if parent else 0
+        if parent and not noise and tag not in INLINE:
+            self.place = short_digest(self.place, label)
 
-    def path(self) -> str:
-        return self.label if self.parent is None else f"{self.parent.path()}/{self.label}"
 
+def short_digest(place: int, text: str) -> int:
+    start = place.to_bytes(8, "little", signed=True)
+    return int.from_bytes(blake2b(start + text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
-def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
-    """The element tree and the text blocks, in page order, outside noise elements."""
-    root = here = Node("", "", None, False)
+
+def is_noise(tag: str, names: str) -> bool:
+    """Whether an element is no part of an article, by its tag or by one of its class, id and role names."""
+    if tag in NEVER_CONTENT:
+        return True
+    if tag in ("html", "body", "main"):
+        return False
+    marks = COMMENT_WORDS if tag == "article" else NOISE_WORDS
+    for name in names.split():
+        words = {w.lower() for w in _WORDS.findall(name) if len(w) > 1}
+        if not marks.isdisjoint(words) and words <= NOISE_WORDS | NEUTRAL_WORDS:
+            return True
+    return False
+
+
+def parse(html: str) -> tuple[list[Node], list[tuple[Node, str]]]:
+    """The elements and the text blocks outside noise elements, both in page order; the first element is the root."""
+    root = here = Node("", None, False)
+    nodes = [root]
     blocks: list[tuple[Node, str]] = []
     buffer: list[str] = []
     owner = root
@@ -78,7 +111,6 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
         text = " ".join("".join(buffer).split())
         buffer.clear()
         if text:
-            owner.text.append(text)
             blocks.append((owner, text))
 
     at, end = 0, len(html)
@@ -101,7 +133,7 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
         tag = name.lower()
         if tag not in INLINE:
             flush()
-        elif tag in ("br", "img", "wbr") and tag != "wbr":
+        elif tag in ("br", "img"):
             buffer.append(" " if buffer else "")
         if found[1] or found[4]:
             node = here
@@ -124,140 +156,125 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
                 node = node.parent
         if tag in VOID:
             continue
-        attributes = found[3] or found[6] or ""
-        names = " ".join(next(filter(None, m.groups()), "") for m in _NAMES.finditer(attributes)) if "=" in attributes else ""
-        words = set(_WORDS.findall(names.lower())) if names else ()
-        noise = here.noise or tag in NEVER_CONTENT or (bool(words) and tag not in ("html", "body", "main", "article") and not NOISE_WORDS.isdisjoint(words))
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
             at = close.end() if close else end
             continue
-        node = Node(tag, ".".join([tag, *sorted(words)]), here, noise)
-        here.children.append(node)
-        here = node
+        attributes = found[3] or found[6] or ""
+        names = " ".join(next(filter(None, m.groups()), "") for m in _NAMES.finditer(attributes)) if "=" in attributes else ""
+        label = " ".join([tag, *sorted({w.lower() for w in _WORDS.findall(names)})]) if names else tag
+        here = Node(tag, here, here.noise or is_noise(tag, names), label)
+        if not here.noise and tag not in INLINE:
+            nodes.append(here)
     flush()
-    return root, blocks
+    return nodes, blocks
+
+
+class Tree:
+    """A page for matching: like siblings are folded into one list, so every place occurs once."""
+
+    def __init__(self, html: str):
+        nodes, blocks = parse(html)
+        self.children: dict[int, dict[int, None]] = {node.place: {} for node in nodes}
+        for node in nodes[1:]:
+            self.children[node.parent.place][node.place] = None
+        self.texts: dict[int, dict[str, None]] = defaultdict(dict)
+        for node, text in blocks:
+            self.texts[node.place][text] = None
+
+
+def heaviest_in_order(positions: list[int], weights: list[int]) -> tuple[int, list[int]]:
+    """The heaviest choice of items whose positions rise: its weight and its items."""
+    if all(a < b for a, b in pairwise(positions)):
+        return sum(weights), list(range(len(positions)))
+    best, before = weights.copy(), [-1] * len(weights)
+    for i, place in enumerate(positions):
+        for j in range(i):
+            if positions[j] < place and best[j] + weights[i] > best[i]:
+                best[i], before[i] = best[j] + weights[i], j
+    at = best.index(max(best))
+    total, chosen = best[at], []
+    while at >= 0:
+        chosen.append(at)
+        at = before[at]
+    return total, chosen
+
+
+def matched_places(a: Tree, b: Tree) -> set[int]:
+    """Simple tree matching: the places in the largest alignment that keeps parents and the order of siblings.
+
+    A node's alignment needs those of its children, so nodes are taken from the
+    last to the first, which needs no recursion however deep a page is.
+    """
+    size: dict[int, int] = {}
+    kept: dict[int, list[int]] = {}
+    for place in reversed(a.children):
+        if place in b.children:
+            order = {child: k for k, child in enumerate(b.children[place])}
+            common = [child for child in a.children[place] if child in order]
+            total, chosen = heaviest_in_order([order[c] for c in common], [size[c] for c in common])
+            size[place], kept[place] = total + 1, [common[k] for k in chosen]
+    found, waiting = set(), [0]
+    while waiting:
+        place = waiting.pop()
+        found.add(place)
+        waiting += kept[place]
+    return found
+
+
+def template_texts(pages: list[str]) -> list[int]:
+    """Digests of the template's texts: those that nearly all pages of a host have at one place.
+
+    Each page is aligned with the first.  Fewer than MIN_PAGES pages show no
+    template, nor do pages that agree in most of their text: these are copies
+    of one article, not articles in one template.
+    """
+    if len(pages) < MIN_PAGES:
+        return []
+    first, *others = map(Tree, pages)
+    votes: Counter[tuple[int, str]] = Counter()
+    for other in others:
+        for place in matched_places(first, other):
+            votes.update((place, text) for text in first.texts.get(place, {}) if text in other.texts.get(place, {}))
+    constant = {slot for slot, n in votes.items() if n >= TEMPLATE_SHARE * len(others)}
+    same = len(pages) * sum(len(text) for _, text in constant)
+    total = sum(len(text) for tree in (first, *others) for texts in tree.texts.values() for text in texts)
+    return sorted(short_digest(*slot) for slot in constant) if 2 * same < total else []
 
 
-def shape(node: Node) -> tuple:
-    """A node for matching: label, own text, children; runs of like siblings count as one."""
-    children: list[tuple] = []
-    for child in node.children:
-        if child.noise or child.tag in INLINE:
-            continue
-        part = shape(child)
-        if children and children[-1][0] == part[0] and not part[2] and not children[-1][2]:
-            children[-1] = (part[0], children[-1][1] + part[1], ())
-        else:
-            children.append(part)
-    return (node.label, tuple(node.text), tuple(children))
-
-
-def match(a: tuple, b: tuple) -> tuple[int, list[tuple[tuple, tuple]]]:
-    """Simple tree matching: the largest order-keeping alignment of two trees, and its node pairs."""
-    if a[0] != b[0]:
-        return 0, []
-    x, y = a[2], b[2]
-    best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-    found = {}
-    for i in range(1, len(x) + 1):
-        for j in range(1, len(y) + 1):
-            size = 0
-            if x[i - 1][0] == y[j - 1][0]:
-                found[i, j] = match(x[i - 1], y[j - 1])
-                size = found[i, j][0]
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + size)
-    pairs, i, j = [(a, b)], len(x), len(y)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            pairs += found[i, j][1]
-            i, j = i - 1, j - 1
-    return best[-1][-1] + 1, pairs
-
-
-def varying_text(page: tuple, constant: set[int], path: str, into: dict[str, int]) -> int:
-    """Add up, per container path, the characters of text outside the constant nodes."""
-    path = f"{path}/{page[0]}" if path else page[0]
-    total = 0 if id(page) in constant else sum(map(len, page[1]))
-    total += sum(varying_text(child, constant, path, into) for child in page[2])
-    if page[0].partition(".")[0] in CONTAINERS:
-        into[path] += total
-    return total
+def induce_wrappers(pages: DataFrame) -> DataFrame:
+    """One row (host, template) per host of ``pages`` (host, html) that shows a template.
 
+    A host is learned from SAMPLE_PAGES different pages at most, picked by
+    digest before the shuffle, so a host with any number of pages costs one
+    task no more than these.
+    """
+    digest = F.xxhash64("html")
+    slot = F.pmod(digest, F.lit(SAMPLE_PAGES)).alias("slot")
+    sample = pages.where(F.col("host").isNotNull() & (F.length("html") > 0)).groupBy("host", slot)
+    sample = sample.agg(F.min_by("html", digest).alias("html")).select("host", "slot", "html")
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """One row (host, wrapper) per host of ``pages`` (host, html): the path of its content container."""
+    def learn(group: pa.Table) -> pa.Table:
+        template = template_texts(group.sort_by("slot").column("html").to_pylist())
+        rows = pa.table({"host": group.column("host").slice(0, 1), "template": pa.array([template], pa.list_(pa.int64()))})
+        return rows if template else rows.slice(0, 0)
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first: dict[str, tuple] = {}
-            mass: dict[tuple[str, str], int] = defaultdict(int)
-            for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                tree = shape(parse(html)[0])
-                if host not in first:
-                    first[host] = tree
-                    continue
-                constant = {id(q) for p, q in match(first[host], tree)[1] if p[1] == q[1]}
-                found: dict[str, int] = defaultdict(int)
-                varying_text(tree, constant, "", found)
-                for path, n in found.items():
-                    mass[host, path] += n
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in mass], pa.string()), pa.array([k[1] for k in mass], pa.string()), pa.array(list(mass.values()), pa.int64())],
-                ["host", "path", "chars"],
-            )
+    return sample.groupBy("host").applyInArrow(learn, WRAPPERS)
 
-    mass = pages.where(F.col("host").isNotNull() & F.col("html").isNotNull()).mapInArrow(align, "host string, path string, chars long")
-    mass = mass.groupBy("host", "path").agg(F.sum("chars").alias("chars"))
-    # Containers are nested, so the smallest that holds nearly all is the deepest.
-    whole = mass.groupBy("host").agg(
-        F.max("chars").alias("most"), F.collect_list(F.struct("path", "chars")).alias("containers")
-    )
-    held = F.filter("containers", lambda c: (c["chars"] >= 0.9 * F.col("most")) & (c["chars"] > 0))
-    ranked = F.transform(held, lambda c: F.struct(F.size(F.split(c["path"], "/")).alias("depth"), c["path"].alias("path")))
-    return whole.select("host", F.array_max(ranked)["path"].alias("wrapper"))
-
-
-def main_text(html: str | None, wrapper: str | None) -> str:
-    """The page's blocks inside its content container, one per line."""
-    root, blocks = parse(html or "")
-    if not blocks:
-        return ""
-    inside: dict[int, int] = defaultdict(int)
-    containers: dict[int, Node] = {}
-    chosen = None
-    for node, text in blocks:
-        while node.parent:
-            if node.tag in CONTAINERS:
-                inside[id(node)] += len(text)
-                containers[id(node)] = node
-            node = node.parent
-    if wrapper:
-        fitting = [k for k, n in containers.items() if f"/{wrapper}".endswith(n.path())]
-        chosen = containers[max(fitting, key=inside.get)] if fitting else None
-    if chosen is None and inside:
-        most = max(inside.values())
-        chosen = containers[[k for k in containers if inside[k] >= 0.9 * most][0]]
-    # An article's parts belong together, its heading included.
-    node = chosen
-    while node and node.parent:
-        if node.tag in ("article", "main"):
-            chosen = node
-            break
-        node = node.parent
 
-    def within(node: Node | None) -> bool:
-        while node:
-            if node is chosen:
-                return True
-            node = node.parent
-        return False
+def main_text(html: str | None, template: list[int] | None) -> str:
+    """The page's blocks that vary between the host's pages, one per line.
 
-    return "\n".join(text for node, text in blocks if chosen is None or within(node))
+    Where a page marks its article or main part, only that part counts, and the
+    top headings beside it if the host's template is known.
+    """
+    _, blocks = parse(html or "")
+    if any(node.inside for node, _ in blocks):
+        blocks = [(node, text) for node, text in blocks if node.inside or (template and node.tag == "h1")]
+    if template:
+        fixed = set(template)
+        blocks = [(node, text) for node, text in blocks if short_digest(node.place, text) not in fixed]
+    return "\n".join(text for _, text in blocks)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -270,21 +287,21 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     spark = pages.sparkSession
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
+    pages = pages.select("page_id", "url", "html", F.nullif(host, F.lit("")).alias("host"))
     stored = new_work_dir(spark, "wrappers")
     induce_wrappers(pages).write.mode("overwrite").parquet(stored)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h, w) for h, w in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist(), strict=True)]
+            texts = [main_text(h, t) for h, t in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"],
             )
 
     return (
-        pages.join(spark.read.schema("host string, wrapper string").parquet(stored), "host", "left")
-        .select("page_id", "url", "html", "wrapper")
+        pages.join(spark.read.schema(WRAPPERS).parquet(stored), "host", "left")
+        .select("page_id", "url", "html", "template")
         .mapInArrow(extract, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars long")
     )
 

@@ -60,11 +60,50 @@ def test_page_text(spark):
     pages = [(k, "http://host/%d" % k, PAGE.replace("{k}", str(k))) for k in range(4)]
     pages += [(10, None, PAGE.replace("{k}", "x")), (11, "http://host/e", None), (12, "http://b/", "plain < text"), (13, "http://c/", "<script>x")]
     found = {r.page_id: r for r in page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    for key, name in [*((k, str(k)) for k in range(4)), (10, "x")]:
-        assert found[key].text == f"Title {name}\nOne & two {name}\nThree\na\nb"
+    # The last three blocks are the same on every page of the host, so there they are template.
+    assert [found[k].text for k in range(4)] == [f"Title {k}\nOne & two {k}" for k in range(4)]
+    assert found[10].text == "Title x\nOne & two x\nThree\na\nb"
     assert [found[k].text for k in (11, 12, 13)] == ["", "plain < text", ""]
 
 
+def words(kind: str, page: int, count: int) -> str:
+    """Text made up for one slot of one page."""
+    return " ".join(f"{kind}{page}x{k}" for k in range(count))
+
+
+# Made-up hosts: how a page looks, and the kinds of words that are its article's.
+LAYOUTS = {
+    "parts": ("<body><div class=part>{a}</div><div class=part>{b}</div><div class=part>{c}</div>", "abc"),
+    "heading": ("<body><div class=title><h1>{a}</h1></div><div class=text><p>{b}</p></div>", "ab"),
+    "policy": ("<body><article><p>{a}</p><div class=social-policy>{b}</div></article><div class='share-buttons'>{c}</div>", "ab"),
+    "notice": ("<body><article><p>{a}</p><p>All rights reserved.</p><p>{b}</p></article>", "ab"),
+    "deep": ("<body>" + "<div>" * 5000 + "{a}", "a"),
+    "site name": ("<body><h1>The Example</h1><article><h2>{a}</h2><p>{b}</p><article class=comment-body>{c}</article></article>", "ab"),
+}
+
+
+def test_wrappers_drop_what_stays_and_keep_what_varies(spark):
+    rows, expected = [], {}
+    for layout, (html, kinds) in LAYOUTS.items():
+        for page in range(5):
+            slots = {kind: words(kind, page, 15) for kind in "abc"}
+            expected[len(rows)] = "\n".join(slots[kind] for kind in kinds)
+            rows.append((len(rows), f"http://{layout.replace(' ', '-')}/{page}", html.format(**slots)))
+    # Copies of one article with small edits are no template: their common text stays.
+    common = words("common", 0, 40)
+    for page in range(5):
+        expected[len(rows)] = f"{common}\nedit {page}"
+        rows.append((len(rows), f"http://copies/{page}", f"<article><p>{common}</p><p>edit {page}</p></article>"))
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == expected
+
+
+def test_alignment_keeps_the_order_of_siblings():
+    a, b = (page_text.Tree(f"<body>{html}") for html in ("<h2>x</h2><table>y</table><ul><li>z</ul>", "<table>y</table><ul><li>z</ul><h2>x</h2>"))
+    matched = page_text.matched_places(a, b)
+    assert {t for place in matched for t in a.texts.get(place, ())} == {"y", "z"}
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((30, 64))
