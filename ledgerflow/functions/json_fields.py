@@ -11,9 +11,13 @@ their last value (``spark.sql.variant.allowDuplicateKeys``, set by
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# New in every run, so that no request body can hold it.
+_END_MARK = uuid.uuid4().hex
 # A NUL character cannot appear unescaped in JSON text, so a decoded string
 # that starts with it can only come from the rewrite below.
 _MARK = "\u0000"
@@ -39,16 +43,15 @@ ABSENT, NULL, NUMBER, STRING, BOOLEAN, ARRAY, OBJECT = (
 
 def _wrap(text: Column) -> Column:
     """Spark's parser stops after the first value and ignores what follows, so
-    a text is parsed inside ``[text,0]``: it holds exactly one JSON value only
-    if that array has exactly the two elements.  A text that closes the array
-    itself does not fit into an object, so it must parse there as well."""
-    inside = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}')))
-    return F.when(inside.isNotNull(), F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
+    a text is parsed inside ``[text,"<end mark>"]``: it is one JSON value only
+    if the mark is that array's second element.  A text can close the array
+    itself or add elements, but it cannot know the mark."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
 
 def _unwrap(arr: Column) -> Column:
-    one = (F.try_variant_get(arr, "$[1]", "int") == 0) & F.variant_get(arr, "$[2]", "variant").isNull()
-    return F.when(one, F.variant_get(arr, "$[0]", "variant"))
+    whole = F.try_variant_get(arr, "$[1]", "string") == _END_MARK
+    return F.when(whole, F.variant_get(arr, "$[0]", "variant"))
 
 
 def parse(body: Column) -> Column:

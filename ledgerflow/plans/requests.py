@@ -441,12 +441,18 @@ def parsed_bulk(spark, root):
     return session.reliable_checkpoint(parse_bulk(Q.read_requests(spark, root, "bulk_posts")))
 
 
+def _bulk_elements(spark: SparkSession, root: str) -> DataFrame:
+    """Batch elements for one read: nothing is stored, and only the fields a job asks for are extracted."""
+    session.prepare(spark)
+    return parse_bulk(Q.read_requests(spark, root, "bulk_posts"))
+
+
 def run_json_batch_explode(spark, root):
-    return batch_explode(parsed_bulk(spark, root))
+    return batch_explode(_bulk_elements(spark, root))
 
 
 def run_bulk_row_dispositions(spark, root):
-    return bulk_row_dispositions(parsed_bulk(spark, root))
+    return bulk_row_dispositions(_bulk_elements(spark, root))
 
 
 def run_bulk_expense_requests(spark, root, path=None, run="bulk_posts"):

@@ -83,12 +83,14 @@ def parse_batches(df: DataFrame, body: str = "body") -> DataFrame:
     other body) and one row per element in array order with ``pos`` from 0,
     ``element_kind`` and the raw fields of object elements.  A batch whose body
     is not a non-empty array keeps one row with NULL ``pos``, so batch-level
-    outcomes and element rows come from one parse.
+    outcomes and element rows come from one parse.  The body itself is left
+    out: it would be repeated for every element.
     """
     parsed = J.parse_into(df, body, "_v")
-    parsed = parsed.select(*df.columns, J.as_array(F.col("_v")).alias("_elements"))
+    keep = [c for c in df.columns if c != body]
+    parsed = parsed.select(*keep, J.as_array(F.col("_v")).alias("_elements"))
     exploded = parsed.select(
-        *df.columns,
+        *keep,
         F.when(F.col("_elements").isNotNull(), F.array_size("_elements")).alias("batch_size"),
         F.posexplode_outer("_elements").alias("pos", "_element"),
     )
