@@ -5,7 +5,8 @@ by size; for each size class the documents are cut into all windows of that
 size, whose MinHash values can be compared with an item's although the whole
 document is far longer.  An item that lies unbroken in a document always
 shares its MinHash value with one of the windows; several hash functions keep
-slightly altered items.  Each candidate is then checked by exact containment:
+slightly altered items.  An item shorter than a shingle is one shingle of its
+own length.  Each candidate is then checked by exact containment:
 the share of the item's word shingles that the document has.
 
 Items are held in memory a bounded block at a time; every block is compared
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow_text import blocks, mix, shingles, word_hashes
+from ledgerflow.session import reliable_checkpoint
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -38,11 +40,19 @@ class ItemIndex:
         self.min_containment = min_containment
         self.multipliers = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
         self.items: list[tuple[int, np.ndarray]] = []
+        short: dict[int, dict[int, list[int]]] = {}
         for lo, _, data, offsets in blocks(pa.array(texts, pa.string())):
-            hashes, firsts = shingles(*word_hashes(data, offsets), SHINGLE_WORDS)
+            words, starts = word_hashes(data, offsets)
+            hashes, firsts = shingles(words, starts, SHINGLE_WORDS)
             for k in range(len(offsets) - 1):
-                if firsts[k + 1] > firsts[k]:
+                size = int(starts[k + 1] - starts[k])
+                if 0 < size < SHINGLE_WORDS:
+                    whole, _ = shingles(words[starts[k] : starts[k + 1]], np.array([0, size]), size)
+                    short.setdefault(size, {}).setdefault(int(whole[0]), []).append(item_ids[lo + k])
+                elif size:
                     self.items.append((item_ids[lo + k], np.unique(hashes[firsts[k] : firsts[k + 1]])))
+        # Per number of words: the sorted shingles, and the items that each of them is.
+        self.short = {size: (np.array(sorted(found), np.uint64), found) for size, found in short.items()}
         # A window must fit into what an altered item leaves, so it is a power of two below that.
         widths = [1 << int(np.log2(max(1.0, min_containment * len(s)))) for _, s in self.items]
         self.classes: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
@@ -79,10 +89,21 @@ class ItemIndex:
                         found.update((r, int(item)) for item in members[lo:hi])
         return found
 
+    def short_matches(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(row, item_id) of the items of fewer words than a shingle, each once per row."""
+        for size, (wanted, items) in self.short.items():
+            hashes, firsts = shingles(words, starts, size)
+            at = np.flatnonzero(np.isin(hashes, wanted))
+            row = np.searchsorted(firsts, at, side="right") - 1
+            for r, shingle in sorted(set(zip(row.tolist(), hashes[at].tolist(), strict=True))):
+                yield from ((r, item_id) for item_id in items[shingle])
+
     def matches(self, column: pa.Array) -> Iterator[tuple[int, int, float]]:
         """(row, item_id, containment) of the items that the texts contain."""
         for lo, _, data, offsets in blocks(column):
-            hashes, firsts = shingles(*word_hashes(data, offsets), SHINGLE_WORDS)
+            words, starts = word_hashes(data, offsets)
+            yield from ((lo + r, item_id, 1.0) for r, item_id in self.short_matches(words, starts))
+            hashes, firsts = shingles(words, starts, SHINGLE_WORDS)
             if not len(hashes):
                 continue
             row = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
@@ -109,8 +130,8 @@ def find_contained_items(docs: DataFrame, benchmark: DataFrame, min_containment:
     """(doc_id, item_id, containment) wherever a document holds that share of an item's shingles.
 
     Words are compared without case and punctuation.  An item of fewer than
-    five words has one shingle and matches only a text of just these words;
-    null and wordless texts match nothing.  Repeated documents each get their
+    five words is found wherever these words follow each other; null and
+    wordless texts match nothing.  Repeated documents each get their
     rows; an empty table on either side gives no rows.
     """
 
@@ -126,7 +147,11 @@ def find_contained_items(docs: DataFrame, benchmark: DataFrame, min_containment:
 
         return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, MATCHES)
 
-    found = [search(index) for index in item_blocks(benchmark, min_containment)]
+    found: list[DataFrame] = []
+    for index in item_blocks(benchmark, min_containment):
+        if found:  # stored matches let go of their block, so two are in memory at most
+            found[-1] = reliable_checkpoint(found[-1])
+        found.append(search(index))
     return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], MATCHES)
 
 
@@ -142,7 +167,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_containment: fl
 
         return docs.mapInArrow(run, docs.schema)
 
-    return reduce(without, item_blocks(benchmark, min_containment), docs)
+    searched = False
+    for index in item_blocks(benchmark, min_containment):
+        docs = without(reliable_checkpoint(docs) if searched else docs, index)
+        searched = True
+    return docs
 
 
 def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,6 +122,26 @@ def test_contained_items(spark):
     assert containment.find_contained_items(docs, items.limit(0)).count() == 0
 
 
+def test_contained_items_match_brute_force_whatever_their_length(spark, monkeypatch):
+    monkeypatch.setattr(containment, "BLOCK_ITEMS", 12)  # several blocks
+    rng = random.Random(3)
+    texts = [[rng.choice("abcdef") for _ in range(rng.randrange(0, 40))] for _ in range(60)]
+    items = [[rng.choice("abcdef") for _ in range(1 + k % 9)] for k in range(30)]
+    contains = lambda text, item: any(text[k : k + len(item)] == item for k in range(len(text) - len(item) + 1))
+
+    def share(text: list[str], item: list[str]) -> float:
+        if len(item) < 5:
+            return float(contains(text, item))
+        wanted = {tuple(item[k : k + 5]) for k in range(len(item) - 4)}
+        return sum(contains(text, list(s)) for s in wanted) / len(wanted)
+
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if share(text, item) >= 0.8}
+    docs = documents(spark, [" ".join(t) for t in texts])
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in containment.find_contained_items(docs, table).collect()} == expected
+    assert {r.doc_id for r in containment.drop_contaminated(docs, table).collect()} == set(range(60)) - {d for d, _ in expected}
+
+
 @pytest.mark.parametrize("length", [24, 40])
 def test_repeats_match_brute_force(spark, monkeypatch, length):
     monkeypatch.setattr(repeats, "PASSAGES_PER_ARRAY", 3)  # so that common anchors are dealt to several arrays
