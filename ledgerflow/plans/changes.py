@@ -17,6 +17,18 @@ MAX_SEQ = 2**63 - 1
 VALUES = ["cost", "date", "category", "description"]
 
 
+SPREAD = 64
+
+
+def spread(requests: DataFrame) -> DataFrame:
+    """Deal requests (id, seq) so that those of one busy id lie in many partitions.
+
+    After a join on id they lie in one, and an aggregate by id would take them
+    as they are.  Dealt anew, each partition adds up its part first.
+    """
+    return requests.repartition("id", F.pmod(F.xxhash64("seq"), F.lit(SPREAD)))
+
+
 def lifetimes(born: DataFrame, puts: DataFrame, deletes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(life, effective) of expenses, by what ``puts`` and ``deletes`` (seq, id) do to them in seq order.
 
@@ -25,7 +37,7 @@ def lifetimes(born: DataFrame, puts: DataFrame, deletes: DataFrame) -> tuple[Dat
     ``effective`` holds the replacements that met a living expense.
     """
     after = deletes.select("seq", "id").join(born.select("id", "born"), "id").where("seq > born")
-    died = after.groupBy("id").agg(F.min("seq").alias("died"))
+    died = spread(after).groupBy("id").agg(F.min("seq").alias("died"))
     life = session.reliable_checkpoint(born.join(died, "id", "left"))
     met = puts.join(life.select("id", "born", "died"), "id")
     effective = met.where((F.col("seq") > F.col("born")) & (F.col("seq") < F.coalesce("died", F.lit(MAX_SEQ))))
@@ -60,7 +72,7 @@ def apply_requests(
     named = puts.select("id").unionByName(deletes.select("id")).distinct()
     standing = store.find(named).select("id", F.lit(S.SNAPSHOT_SEQ).alias("born"), F.lit(True).alias("stood"), *VALUES)
     life, effective = lifetimes(standing.unionByName(new.join(named, "id", "left_semi")), puts, deletes)
-    latest = effective.groupBy("id").agg(F.max_by(F.struct(*VALUES), "seq").alias("new"), F.count("*").alias("replaced"))
+    latest = spread(effective).groupBy("id").agg(F.max_by(F.struct(*VALUES), "seq").alias("new"), F.count("*").alias("replaced"))
     touched = session.reliable_checkpoint(life.join(latest, "id", "left"))
     updated, deleted = touched.agg(F.coalesce(F.sum("replaced"), F.lit(0)), F.count("died")).first()
 

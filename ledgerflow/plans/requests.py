@@ -23,7 +23,7 @@ from ledgerflow import session
 from ledgerflow.functions import dates, money, rules
 from ledgerflow.functions import json_fields as J
 from ledgerflow.operators import sequence
-from ledgerflow.plans.changes import apply_requests
+from ledgerflow.plans.changes import apply_requests, spread
 from ledgerflow.sources import json_records as R
 from ledgerflow.sources import ledger as L
 from ledgerflow.sources import requests as Q
@@ -250,7 +250,7 @@ def apply_updates(ledger: DataFrame, valid_puts: DataFrame) -> DataFrame:
     match no row and insert nothing.
     """
     value = F.struct("cost", "date", "category", "description")
-    last = valid_puts.groupBy("id").agg(F.max_by(value, F.col("seq")).alias("_new"))
+    last = spread(valid_puts).groupBy("id").agg(F.max_by(value, F.col("seq")).alias("_new"))
     joined = ledger.join(last, "id", "left")
     hit = F.col("_new").isNotNull()
     return joined.select(

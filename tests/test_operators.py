@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import collections
 import random
 
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import asof, sequence
+from ledgerflow.plans.changes import lifetimes, spread
 
 
 def test_assign_ids_independent_of_partitioning(spark):
@@ -48,3 +50,21 @@ def test_asof_last_and_sum_with_a_hot_key(spark):
     sums = {r.q: r.v for r in asof.asof_sum(ev, qs, ["k"], ["v"], ["q"], partitions=13).collect()}
     for k, s, q in queries:
         assert abs(sums[q] - sum(v for ek, es, v in events if ek == k and es < s)) < 1e-9
+
+
+def test_requests_of_a_busy_id_are_spread(spark):
+    # Half of all requests name id 7.
+    rows = [(k, 7 if k % 2 else k) for k in range(4000)]
+    requests = spark.createDataFrame(rows, "seq long, id long")
+    born = requests.select("id").distinct().withColumn("born", F.lit(100))
+    dealt = spread(requests.join(born, "id"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # these few rows would be put together again
+    try:
+        parts = collections.Counter(r.part for r in dealt.where("id = 7").select(F.spark_partition_id().alias("part")).collect())
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len(parts) > 1 and max(parts.values()) < 1500
+    died = {r.id: r.died for r in lifetimes(born, requests.limit(0), requests)[0].collect()}
+    assert died == {i: min((s for s, k in rows if k == i and s > 100), default=None) for _, i in rows}
