@@ -1,19 +1,25 @@
 """Near-duplicate embeddings by randomised-rotation binary codes.
 
-Unit vectors are turned by a fixed random rotation; the signs of the turned
-vector are its binary code, and the inner product of vector and code is stored
-as a correction factor.  From one vector's code and factor and another vector,
-the inner product follows without bias, with a confidence bound.  Only pairs
-whose bound reaches the threshold are computed exactly, in double precision.
-
-Pairs to look at come from the codes too: several rotations give several codes,
-whose pieces are hashed into buckets, and vectors that share a bucket are
-compared.  Equal vectors are merged first, so copies never pair up.
+Unit vectors are turned by fixed random rotations.  The signs of a turned vector
+are its binary code, and the inner product of vector and code is its correction
+factor: code divided by factor stands for the vector, with an error that is at
+right angles to it.  Codes and factors are computed once and stored.
+
+The inner product of two vectors is estimated from their stored codes alone,
+taking one vector's code and the other's from different rotations, so that their
+errors are independent and the estimate has no bias.  A confidence bound tells
+which pairs may reach the threshold.  Only for these are the full vectors
+fetched, and computed exactly in double precision.
+
+Pairs to look at come from the codes too: their pieces are hashed into buckets,
+and vectors that share a bucket are compared.  Equal vectors are merged first,
+so copies never pair up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +32,10 @@ from ledgerflow.session import reliable_checkpoint
 MIN_COSINE = 0.98
 BANDS, BAND_BITS = 40, 16
 BOUND_WIDTH = 5.0
+CODES = "label {}, vec_id long, length int, signs binary, factors array<float>, codes array<int>"
 
 
+@lru_cache(maxsize=4)
 def rotations(size: int, count: int, seed: int = 11) -> np.ndarray:
     """``count`` random rotations of ``size`` dimensions, side by side."""
     rng = np.random.default_rng(seed)
@@ -46,30 +54,39 @@ def unit_rows(vectors: list[list[float]]) -> np.ndarray:
     return np.pad(matrix, ((0, 0), (0, padded_size(matrix.shape[1]) - matrix.shape[1])))
 
 
-def band_codes(vectors: list[list[float]]) -> np.ndarray:
-    """Bucket numbers (vectors x BANDS) from the signs of the rotated vectors."""
-    x = unit_rows(vectors)
-    count = -(-BANDS * BAND_BITS // x.shape[1])
-    bits = (x @ rotations(x.shape[1], count))[:, : BANDS * BAND_BITS] > 0
-    return bits.reshape(len(x), BANDS, BAND_BITS) @ (1 << np.arange(BAND_BITS))
-
+def rotation_count(size: int) -> int:
+    """Enough rotations for all bands, and two at least, as an estimate needs two that differ."""
+    return max(2, -(-BANDS * BAND_BITS // size))
 
-def linked(left: list[list[float]], right: list[list[float]], min_cosine: float) -> np.ndarray:
-    """Which pairs of rows have a cosine of at least ``min_cosine``.
 
-    The binary code's estimate settles the pairs that it keeps clear of the
-    threshold; the others are computed exactly.
-    """
-    x, y = unit_rows(left), unit_rows(right)
+def encode(vectors: list[list[float]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Packed signs and correction factors of every rotation, and bucket numbers (vectors x BANDS)."""
+    x = unit_rows(vectors)
     size = x.shape[1]
-    turn = rotations(size, 1)
-    code = np.where(x @ turn > 0, 1.0, -1.0) / np.sqrt(size)
-    factor = (code * (x @ turn)).sum(axis=1)
-    estimate = (code * (y @ turn)).sum(axis=1) / factor
-    bound = BOUND_WIDTH * np.sqrt((1 - np.minimum(factor, 1) ** 2) / (factor**2 * (size - 1)))
-    near = estimate + bound >= min_cosine
-    near[near] = (x[near] * y[near]).sum(axis=1) >= min_cosine
-    return near
+    count = rotation_count(size)
+    turned = x @ rotations(size, count)
+    factors = np.abs(turned).reshape(len(x), count, size).sum(axis=2) / np.sqrt(size)
+    bits = turned > 0
+    bands = bits[:, : BANDS * BAND_BITS].reshape(len(x), BANDS, BAND_BITS) @ (1 << np.arange(BAND_BITS))
+    return np.packbits(bits, axis=1), factors, bands
+
+
+def estimate(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], length: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Unbiased inner products of pairs of (packed signs, factors), and how far they stray at a true ``cosine``."""
+    size = padded_size(length)
+    count = rotation_count(size)
+    turns = rotations(size, count)
+    total, parts, errors = [], [], []
+    for signs, factors in (left, right):
+        part = np.where(np.unpackbits(signs, axis=1), 1.0, -1.0).reshape(len(signs), count, size) / (np.sqrt(size) * factors[:, :, None])
+        parts.append(part)
+        total.append(part.reshape(len(signs), -1) @ turns.T)
+        errors.append((1 / factors**2 - 1).mean(axis=1))
+    pairs = count * (count - 1)
+    # Codes of one rotation err alike, so their products are taken out again.
+    found = ((total[0] * total[1]).sum(axis=1) - (parts[0] * parts[1]).sum(axis=(1, 2))) / pairs
+    variance = (1 - cosine**2) * (errors[0] + errors[1]) / count + errors[0] * errors[1] / pairs
+    return found, BOUND_WIDTH * np.sqrt(np.maximum(variance, 0) / (size - 1))
 
 
 def same_size_groups(*columns: list[list[float]]) -> Iterator[np.ndarray]:
@@ -81,41 +98,63 @@ def same_size_groups(*columns: list[list[float]]) -> Iterator[np.ndarray]:
             yield rows
 
 
-def bucket_vectors(vectors: DataFrame) -> DataFrame:
-    """(label, vec_id, codes) of every vector."""
+def encode_vectors(vectors: DataFrame) -> DataFrame:
+    """Every vector's length, codes, correction factors and bucket numbers: the columns of CODES."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("embedding").to_pylist()
-            codes = np.zeros((len(values), BANDS), np.int64)
             for rows in same_size_groups(values):
-                codes[rows] = band_codes([values[k] for k in rows])
-            ends = np.arange(len(values) + 1, dtype=np.int32) * BANDS
-            lists = pa.ListArray.from_arrays(ends, pa.array(codes.ravel().astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("vec_id"), lists], ["label", "vec_id", "codes"])
+                signs, factors, bands = encode([values[k] for k in rows])
+                kept = batch.select(["label", "vec_id"]).take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *kept.columns, pa.array(np.full(len(rows), len(values[rows[0]]), np.int32)), pa.array([s.tobytes() for s in signs], pa.binary()),
+                        pa.array(list(factors.astype(np.float32)), pa.list_(pa.float32())), pa.array(list(bands.astype(np.int32)), pa.list_(pa.int32())),
+                    ],
+                    ["label", "vec_id", "length", "signs", "factors", "codes"],
+                )
 
-    kind = vectors.schema["label"].dataType.simpleString()
-    return vectors.select("label", "vec_id", "embedding").mapInArrow(run, f"label {kind}, vec_id long, codes array<int>")
+    return vectors.select("label", "vec_id", "embedding").mapInArrow(run, CODES.format(vectors.schema["label"].dataType.simpleString()))
 
 
 def linked_pairs(vectors: DataFrame, min_cosine: float) -> DataFrame:
     """Pairs (a < b) of distinct vectors with equal labels that are similar enough."""
-    members = reliable_checkpoint(bucket_vectors(vectors).select("label", "vec_id", F.posexplode("codes").alias("band", "code")))
-    bucket = ["label", "band", "code"]
+    coded = reliable_checkpoint(encode_vectors(vectors))
+    members = coded.select("label", "length", "vec_id", F.posexplode("codes").alias("band", "code"))
+    bucket = ["label", "length", "band", "code"]
     pairs = members.withColumnRenamed("vec_id", "a").join(members.withColumnRenamed("vec_id", "b"), bucket).where("a < b")
     pairs = pairs.select("a", "b").distinct()
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch.column("length").to_numpy()
+            near = np.zeros(batch.num_rows, bool)
+            for length in np.unique(lengths):
+                rows = np.flatnonzero(lengths == length)
+                some = batch.take(pa.array(rows))
+                sides = [
+                    (np.array([np.frombuffer(v, np.uint8) for v in some.column(f"signs_{k}").to_pylist()]), np.array(some.column(f"factors_{k}").to_pylist()))
+                    for k in "ab"
+                ]
+                found, bound = estimate(*sides, int(length), min_cosine)
+                near[rows] = found + bound >= min_cosine
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = batch.column("x").to_pylist(), batch.column("y").to_pylist()
-            kept = np.zeros(len(x), bool)
+            near = np.zeros(len(x), bool)
             for rows in same_size_groups(x, y):
-                kept[rows] = linked([x[k] for k in rows], [y[k] for k in rows], min_cosine)
-            yield batch.select(["a", "b"]).filter(pa.array(kept))
+                near[rows] = (unit_rows([x[k] for k in rows]) * unit_rows([y[k] for k in rows])).sum(axis=1) >= min_cosine
+            yield batch.select(["a", "b"]).filter(pa.array(near))
 
+    codes = coded.select("vec_id", "length", "signs", "factors")
+    both = pairs.join(codes.toDF("a", "length", "signs_a", "factors_a"), "a").join(codes.drop("length").toDF("b", "signs_b", "factors_b"), "b")
+    undecided = both.mapInArrow(may_link, "a long, b long")
     values = vectors.select("vec_id", "embedding")
-    both = pairs.join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    return both.mapInArrow(compare, "a long, b long")
+    full = undecided.join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    return full.mapInArrow(link, "a long, b long")
 
 
 def embedding_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 import zstandard
 
 from ledgerflow.llm import chat_format, embedding_dedup, page_text, warc
@@ -104,6 +105,20 @@ def test_alignment_keeps_the_order_of_siblings():
     assert {t for place in matched for t in a.texts.get(place, ())} == {"y", "z"}
 
 
+@pytest.mark.parametrize("size", [50, 64, 768])
+def test_inner_products_are_estimated_without_bias(size):
+    rng = np.random.default_rng(5)
+    for cosine in (0.5, 0.98):
+        x = rng.standard_normal((4000, size))
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        side = rng.standard_normal(x.shape)
+        side -= (side * x).sum(axis=1, keepdims=True) * x
+        y = cosine * x + np.sqrt(1 - cosine**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+        found, bound = embedding_dedup.estimate(*(embedding_dedup.encode(v.tolist())[:2] for v in (x, y)), size, cosine)
+        assert abs(found.mean() - cosine) < 0.003
+        assert (np.abs(found - cosine) <= bound).all() and bound.mean() < 8 * found.std()
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((30, 64))
