@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import dates
+from ledgerflow.functions import dates, rules
 from ledgerflow.plans import requests as P
+from ledgerflow.sources import json_records as R
 
 # Made-up request bodies for the test, covering the dirty shapes seen in logs.
 BODIES = [
@@ -181,3 +182,15 @@ def test_field_checks_are_independent(spark, judged):
     assert flags[10].description_ok is False and flags[10].date_ok and flags[10].cost_ok
     # Malformed bodies have no row.
     assert 32 not in flags and 37 not in flags
+
+
+@pytest.mark.parametrize("job", [P.cost_coerce])
+def test_rows_are_chosen_without_parsing_bodies_again(spark, tmp_path, job):
+    path = str(tmp_path / "posts")
+    spark.createDataFrame([(1, '{"cost": 5, "date": "2025-03-07"}')], "seq long, body string").write.parquet(path)
+    parsed = rules.with_values(R.parse_records(spark.read.parquet(path)))
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson")
+
+    assert parses(job(parsed)) <= parses(parsed) > 0
