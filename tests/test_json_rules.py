@@ -184,7 +184,7 @@ def test_field_checks_are_independent(spark, judged):
     assert 32 not in flags and 37 not in flags
 
 
-@pytest.mark.parametrize("job", [P.cost_coerce, P.date_normalize])
+@pytest.mark.parametrize("job", [P.cost_coerce, P.date_normalize, P.date_parse, P.date_from_epoch, P.post_field_checks])
 def test_rows_are_chosen_without_parsing_bodies_again(spark, tmp_path, job):
     path = str(tmp_path / "posts")
     spark.createDataFrame([(1, '{"cost": 5, "date": "2025-03-07"}')], "seq long, body string").write.parquet(path)
