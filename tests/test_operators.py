@@ -68,3 +68,12 @@ def test_requests_of_a_busy_id_are_spread(spark):
     assert len(parts) > 1 and max(parts.values()) < 1500
     died = {r.id: r.died for r in lifetimes(born, requests.limit(0), requests)[0].collect()}
     assert died == {i: min((s for s, k in rows if k == i and s > 100), default=None) for _, i in rows}
+
+
+def test_asof_deals_out_keys_that_share_one_seq(spark):
+    # All events happen at once, each to a key of its own.
+    events = spark.range(4000).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("seq"), F.col("id").alias("v"))
+    queries = events.select("k", F.lit(2).cast("long").alias("seq"), F.col("k").alias("q"))
+    blocks = asof._blocked(events, queries, ["k"], ["v"], ["q"], 8).groupBy("_block").count().collect()
+    assert max(r["count"] for r in blocks) < 3000
+    assert asof.asof_last(events, queries, ["k"], "v", ["q"], 8).where("v = q").count() == 4000
