@@ -1,17 +1,18 @@
 """Language-model scoring with Katz backoff.
 
-The model is a bigram model over word classes: the most frequent words are
-classes of their own, all others share one, inside which a word's own count
-decides.  Bigram counts are discounted by Good-Turing, and the mass this frees
-goes to the unseen successors of a word in proportion to their unigram
-probability, with backoff weights that make every distribution sum to one:
+The model is a bigram model over all words.  Bigram counts are discounted by
+Good-Turing, and the mass this frees goes to the unseen successors of a word in
+proportion to their unigram probability, with backoff weights that make every
+distribution sum to one:
 
     P(w | h) = discounted count(h, w) / count(h)     if (h, w) was seen
              = weight(h) * P(w)                       otherwise
 
+The end of a text is a word too, and what stands before a text's first word.
+
 Counts cover all training texts and are stored as Parquet, partitioned by
 n-gram order.  To score, every task holds the most frequent n-grams, at most
-FREQUENT of each order; only the rarer ones are looked up by joins, and no key
+FREQUENT of each order; the rarer ones are looked up by joins, and no key
 of such a join can be a large share of the corpus.
 """
 
@@ -25,11 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrow_text import blocks, prefix_hash, runs, span_hash
+from ledgerflow.llm.arrow_text import blocks, mix, prefix_hash, runs, span_hash
 from ledgerflow.session import new_work_dir, reliable_checkpoint
 
-CLASSES = 1 << 14
 FREQUENT = 1 << 20
+COMMON = 1 << 17
 DISCOUNTED_UP_TO = 5
 ADDED = 0.1
 TEXT_END = np.int64(1)
@@ -70,52 +71,67 @@ class KatzModel:
     distinct: int
     words: np.ndarray  # hashes of the frequent words, sorted
     word_counts: np.ndarray
-    classes: np.ndarray  # hashes of the words that are classes, sorted
-    unigram: np.ndarray  # log10 P of each class; the last stands for all other words
-    other_tokens: int = 0
-    other_words: int = 0
-    backoff: np.ndarray | None = None  # log10 weight of each history; the last is the text's start
-    pairs: np.ndarray | None = None  # frequent bigrams, sorted
-    gains: np.ndarray | None = None  # log10 of P(w | h) over weight(h) * P(w)
+    backoff: np.ndarray  # log10 weight of each frequent word as a history
+    pairs: np.ndarray  # frequent bigrams, sorted
+    gains: np.ndarray  # log10 of P(w | h) over weight(h) * P(w)
 
     @property
-    def width(self) -> int:
-        return len(self.classes) + 2
+    def mass(self) -> float:
+        """What smoothed counts are divided by: one more word stands for all unknown ones."""
+        return self.train_tokens + ADDED * (self.distinct + 1)
+
+
+def pair_keys(histories: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One hash for each bigram."""
+    return mix(histories.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + words.view(np.uint64)).view(np.int64)
 
-    def class_pairs(self, flat: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """Each token's bigram, history * width + class."""
-        own = look_up(self.classes, np.arange(len(self.classes)), flat, len(self.classes))
-        pairs = own.copy()
-        pairs[1:] += own[:-1] * self.width
-        starts = firsts[:-1]
-        pairs[starts] = own[starts] + (self.width - 1) * self.width
-        return pairs
 
+def histories_of(flat: np.ndarray) -> np.ndarray:
+    """The token before each one: every text follows the end of another."""
+    return np.append(TEXT_END, flat[:-1])[: len(flat)]
 
-def count_distinct(docs: DataFrame, keys_of) -> DataFrame:
-    """(key, n) over all texts; every batch sends each distinct key once."""
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """(history, word, n) over all texts; every batch sends each distinct bigram once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = np.sort(keys_of(*tokens(batch.column("text"))))
-            head = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else keys
-            keys, n = keys[head], np.diff(np.append(head, len(keys)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+            flat, _ = tokens(batch.column("text"))
+            histories = histories_of(flat)
+            _, first, n = np.unique(pair_keys(histories, flat), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(histories[first]), pa.array(flat[first]), pa.array(n.astype(np.int64))], ["history", "word", "n"])
 
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counted = docs.select("text").mapInArrow(run, "history long, word long, n long")
+    return counted.groupBy("history", "word").agg(F.sum("n").alias("n"))
 
 
-def frequent(counts: DataFrame, limit: int, *columns: str) -> list[np.ndarray]:
-    """The rows with the highest counts, at most ``limit``, by key: all rows down to some count."""
+def least_count(counts: DataFrame, limit: int) -> int:
+    """The lowest n such that at most ``limit`` rows have as much or more."""
     histogram = counts.groupBy(F.least("n", F.lit(1 << 20)).alias("n")).count().toArrow()
     order = np.argsort(-histogram["n"].to_numpy())
     fitting = np.cumsum(histogram["count"].to_numpy()[order]) <= limit
-    least = int(histogram["n"].to_numpy()[order][fitting].min()) if fitting.any() else 1 << 62
-    rows = counts.where(F.col("n") >= least).select("key", *columns).toArrow()
+    return int(histogram["n"].to_numpy()[order][fitting].min()) if fitting.any() else 1 << 62
+
+
+def frequent(counts: DataFrame, limit: int, *columns: str) -> list[np.ndarray]:
+    """The rows with the highest counts, at most ``limit``, by key: all rows down to some count."""
+    rows = counts.where(F.col("n") >= least_count(counts, limit)).select("key", *columns).toArrow()
     by = np.argsort(rows["key"].to_numpy())
     return [rows[c].to_numpy()[by] for c in ("key", *columns)]
 
 
+def attached(pairs: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """``pairs`` with the ``facts`` (key, total, ...) about one of their words.
+
+    The facts about common words go to every task.  Only pairs of rarer words
+    are dealt out by word, so no busy word gathers its pairs in one task.
+    """
+    least = least_count(facts.select(F.col("total").alias("n")), COMMON)
+    common = F.broadcast(facts.where(F.col("total") >= least).drop("total"))
+    rarer = facts.where(F.col("total") < least).drop("total")
+    return pairs.join(common, key).unionByName(pairs.join(common, key, "left_anti").join(rarer, key))
+
+
 def good_turing(counts_of_counts: dict[int, int]) -> np.ndarray:
     """The factor for each count from 0 to DISCOUNTED_UP_TO; 1 where the corpus is too small to tell."""
     k, factors = DISCOUNTED_UP_TO, np.ones(DISCOUNTED_UP_TO + 1)
@@ -130,49 +146,47 @@ def good_turing(counts_of_counts: dict[int, int]) -> np.ndarray:
 def fit(docs: DataFrame) -> KatzModel:
     """Count the texts of ``docs`` and store the model; null texts are empty."""
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "ngrams")
-    count_distinct(docs, lambda flat, firsts: flat).write.mode("overwrite").parquet(f"{folder}/order=1")
-    unigrams = spark.read.schema("key long, n long").parquet(f"{folder}/order=1")
-    total = unigrams.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words, word_counts = frequent(unigrams, FREQUENT, "n")
-    classes, class_counts = frequent(unigrams, CLASSES, "n")
-    other = int(total[0] - class_counts.sum())
-    unigram = np.append(class_counts, other) + ADDED
-    model = KatzModel(
-        folder, total[0], total[1], words, word_counts, classes, np.log10(unigram / unigram.sum()), other, int(total[1] - len(classes))
-    )
-
-    width, probability = model.width, 10**model.unigram
-    bigrams = reliable_checkpoint(count_distinct(docs, model.class_pairs))
-    rarest = bigrams.where(F.col("n") <= DISCOUNTED_UP_TO + 1).groupBy("n").count().collect()
+    # Nearly as many bigrams as tokens: packed columns take a third of a checkpoint's room.
+    count_pairs(docs).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.schema("history long, word long, n long").parquet(f"{folder}/pairs")
+    counts = reliable_checkpoint(pairs.groupBy("word").agg(F.sum("n").alias("total")))
+    train_tokens, distinct = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
+    mass = train_tokens + ADDED * (distinct + 1)
+    words = counts.select("word", "total", ((F.col("total") + ADDED) / mass).alias("p"))
+    rarest = pairs.where(F.col("n") <= DISCOUNTED_UP_TO + 1).groupBy("n").count().collect()
     factors = good_turing({r["n"]: r["count"] for r in rarest})
 
     # Per history: tokens, tokens after discounting, and the unigram mass of its successors.
-    successors = spark.createDataFrame(pa.table({"class": np.arange(width - 1), "p": probability}))
     discounted = F.col("n") * F.coalesce(F.get(F.array(*map(F.lit, factors.tolist())), F.col("n").cast("int")), F.lit(1.0))
-    split = bigrams.select("n", F.expr(f"key div {width}").alias("history"), F.expr(f"key % {width}").alias("class"))
-    sums = split.join(F.broadcast(successors), "class").groupBy("history").agg(
-        F.sum("n").alias("n"), F.sum(discounted).alias("seen"), F.sum("p").alias("covered")
-    ).toArrow()
-    history, n, seen, covered = (sums[c].to_numpy() for c in ("history", "n", "seen", "covered"))
-    # A history that frees no mass gets one more token's worth; one that has seen every class needs none.
-    complete = covered > 1 - 1e-12
-    divisor = np.where(complete, seen, np.where(seen >= n - 1e-9, n + 1.0, n))
-    weight, size = np.ones(width), np.ones(width)
-    weight[history] = np.where(complete, 1.0, (1 - seen / divisor) / np.maximum(1 - covered, 1e-12))
-    size[history] = divisor
-    model.backoff = np.log10(weight)
+    sums = attached(pairs, words, "word").groupBy("history").agg(
+        F.sum("n").alias("total"), F.sum(discounted).alias("seen"), F.sum("p").alias("covered")
+    )
+    # A history that frees no mass gets one more token's worth; unknown words always remain.
+    size = F.when(F.col("seen") >= F.col("total") - 1e-9, F.col("total") + 1.0).otherwise(F.col("total"))
+    weight = (1 - F.col("seen") / size) / F.greatest(1 - F.col("covered"), F.lit(ADDED / mass))
+    histories = reliable_checkpoint(sums.select("history", "total", size.alias("size"), F.log10(weight).alias("backoff")))
+    # Every token is followed by another, so a word's count as a history is its count.
+    histories.select(F.col("history").alias("key"), F.col("total").alias("n"), "backoff").write.parquet(f"{folder}/order=1")
 
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key, n = batch.column("key").to_numpy(), batch.column("n").to_numpy()
+            history, word, n, p, size, backoff = (batch.column(c).to_numpy() for c in ("history", "word", "n", "p", "size", "backoff"))
             factor = np.where(n <= DISCOUNTED_UP_TO, factors[np.minimum(n, DISCOUNTED_UP_TO)], 1.0)
-            gain = np.log10(factor * n / size[key // width]) - model.backoff[key // width] - model.unigram[key % width]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(gain)], ["key", "n", "gain"])
+            gain = np.log10(factor * n / size) - backoff - np.log10(p)
+            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(history, word)), batch.column("n"), pa.array(gain)], ["key", "n", "gain"])
+
+    known = attached(attached(pairs, words, "word"), histories, "history")
+    known.mapInArrow(gains, "key long, n long, gain double").write.parquet(f"{folder}/order=2")
+    unigrams, bigrams = stored(spark, folder)
+    return KatzModel(folder, train_tokens, distinct, *frequent(unigrams, FREQUENT, "n", "backoff"), *frequent(bigrams, FREQUENT, "gain"))
 
-    bigrams.mapInArrow(gains, "key long, n long, gain double").write.mode("overwrite").parquet(f"{folder}/order=2")
-    stored = spark.read.schema("key long, n long, gain double").parquet(f"{folder}/order=2")
-    model.pairs, model.gains = frequent(stored, FREQUENT, "gain")
-    return model
+
+def stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """All unigrams (key, n, backoff) and bigrams (key, n, gain) of a model."""
+    return tuple(
+        spark.read.schema(f"key long, n long, {value} double").parquet(f"{folder}/order={order}")
+        for order, value in ((1, "backoff"), (2, "gain"))
+    )
 
 
 PARTS = "doc_id long, ngram_order int, key long, times long, n_tokens long, n_known long, base double, score double"
@@ -185,13 +199,12 @@ def score_parts(batch: pa.RecordBatch, model: KatzModel) -> Iterator[pa.RecordBa
     row = np.repeat(np.arange(rows), np.diff(firsts))
     ids, names = batch.column("doc_id"), [part.split()[0] for part in PARTS.split(", ")]
     count = look_up(model.words, model.word_counts, flat, 0)
-    pair = model.class_pairs(flat, firsts)
-    own = pair % model.width
+    pair = pair_keys(histories_of(flat), flat)
     gain = look_up(model.pairs, model.gains, pair, np.nan)
-    found, other = count > 0, own == len(model.classes)
+    found = count > 0
     logs = np.where(found, np.log10(count + ADDED), 0.0)
-    share = np.where(other, logs - np.log10(model.other_tokens + ADDED * (model.other_words + 1)), 0.0)
-    score = model.backoff[pair // model.width] + model.unigram[own] + np.nan_to_num(gain) + share
+    # A text's histories are its own tokens, as its end also stands before its first word.
+    score = logs + look_up(model.words, model.backoff, flat, 0.0) + np.nan_to_num(gain)
     sums = [np.bincount(row, x, rows) for x in (found, logs, score)]
     zeros = np.zeros(rows, np.int64)
     yield pa.RecordBatch.from_arrays(
@@ -225,23 +238,24 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
             for lo, hi, _, _ in blocks(batch.column("text")):
                 yield from score_parts(batch.slice(lo, hi - lo), held.value)
 
-    parts = reliable_checkpoint(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PARTS))
-    unigrams = spark.read.schema("key long, n long").parquet(f"{model.folder}/order=1")
-    bigrams = spark.read.schema("key long, n long, gain double").parquet(f"{model.folder}/order=2")
+    path = new_work_dir(spark, "looked-up")
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PARTS).write.mode("overwrite").parquet(path)
+    parts = spark.read.schema(PARTS).parquet(path)
+    unigrams, bigrams = stored(spark, model.folder)
     sums = ["n_tokens", "n_known", "base", "score"]
     seen = F.coalesce("n", F.lit(0))
     log = F.col("times") * F.log10(seen + ADDED)
     known = F.when(seen > 0, F.col("times")).otherwise(0)
     words = parts.where("ngram_order = 1").select("doc_id", "key", "times").join(unigrams, "key", "left")
-    words = words.select("doc_id", F.lit(0).alias("n_tokens"), known.alias("n_known"), log.alias("base"), log.alias("score"))
+    words = words.select("doc_id", F.lit(0).alias("n_tokens"), known.alias("n_known"), log.alias("base"), (log + F.col("times") * F.coalesce("backoff", F.lit(0.0))).alias("score"))
     pairs = parts.where("ngram_order = 2").select("doc_id", "key", "times").join(bigrams, "key")
     pairs = pairs.select("doc_id", F.lit(0).alias("n_tokens"), F.lit(0).alias("n_known"), F.lit(0.0).alias("base"), (F.col("times") * F.col("gain")).alias("score"))
     both = parts.where("ngram_order = 0").select("doc_id", *sums).unionAll(words).unionAll(pairs)
     total = both.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in sums))
-    every = float(np.log10(model.train_tokens + ADDED * (model.distinct + 1)))
+    every = F.col("n_tokens") * float(np.log10(model.mass))
     return total.select(
         "doc_id", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * every).alias("base_score"), "score",
+        (F.col("base") - every).alias("base_score"), (F.col("score") - every).alias("score"),
     )
 
 

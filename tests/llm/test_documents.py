@@ -210,10 +210,12 @@ def test_katz_model_is_normalised(spark):
     texts = [" ".join(random.Random(k).choice(["the", "cat", "sat", "on", "a", "mat"]) for _ in range(12)) for k in range(60)]
     model = katz_model.fit(documents(spark, texts))
     gains = dict(zip(model.pairs.tolist(), model.gains.tolist(), strict=True))
-    for history in range(len(model.classes)):
-        if model.classes[history] == katz_model.TEXT_END:
-            continue
-        total = sum(10 ** (model.backoff[history] + p + gains.get(history * model.width + w, 0.0)) for w, p in enumerate(model.unigram))
+    unigram = np.log10(np.append(model.word_counts, 0) + katz_model.ADDED) - np.log10(model.mass)
+    words_and_unknown = np.append(model.words, 0)
+    assert len(model.words) == 7
+    for history, backoff in zip(model.words, model.backoff, strict=True):
+        pairs = katz_model.pair_keys(np.full(8, history), words_and_unknown)
+        total = sum(10 ** (backoff + p + gains.get(pair, 0.0)) for p, pair in zip(unigram, pairs.tolist(), strict=True))
         assert total == pytest.approx(1)
 
 
@@ -222,10 +224,20 @@ def test_katz_lookups_equal_held_counts(spark, monkeypatch):
     scored = documents(spark, [*ODD, " ".join(words(3, 50)), " ".join(words(50, 30))])
     every = {r.doc_id: r for r in katz_model.score_documents(scored, katz_model.fit(train)).collect()}
     monkeypatch.setattr(katz_model, "FREQUENT", 5)
-    monkeypatch.setattr(katz_model, "CLASSES", 5)
+    monkeypatch.setattr(katz_model, "COMMON", 5)
     few = katz_model.score_documents(scored, katz_model.fit(train)).collect()
     assert len(few) == len(every) == len(ODD) + 2
     for r in few:
         assert (r.n_tokens, r.n_known) == (every[r.doc_id].n_tokens, every[r.doc_id].n_known)
         assert r.base_score == pytest.approx(every[r.doc_id].base_score) and math.isfinite(r.score)
+        assert r.score == pytest.approx(every[r.doc_id].score)
     assert every[len(ODD)].score > every[len(ODD)].base_score
+
+
+def test_katz_tells_the_order_of_rare_words(spark):
+    """Words beyond the most frequent 20,000 have successors of their own."""
+    common = [" ".join(f"w{k}" for k in range(20000))] * 3
+    model = katz_model.fit(documents(spark, [*common, "rare1 rare2 rare3 rare4"]))
+    seen, mixed = sorted(katz_model.score_documents(documents(spark, ["rare1 rare2 rare3 rare4", "rare1 rare3 rare2 rare4"]), model).collect())
+    assert seen.base_score == pytest.approx(mixed.base_score)
+    assert seen.score > mixed.score + 1
