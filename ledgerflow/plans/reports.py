@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
 from ledgerflow.functions import dates, money
+from ledgerflow.plans.changes import SPREAD
 from ledgerflow.sources import ledger as L
 from ledgerflow.sources.ledger_store import LedgerStore
 
+PARTS_PER_READ = 8
 
 
 def _year_month() -> list:
@@ -261,10 +263,16 @@ def duplicate_expense_groups(ledger: DataFrame) -> DataFrame:
     """Groups of two or more rows equal in every column but id.
 
     Grouping treats two NULL descriptions as equal; texts compare exactly.
+
+    Nearly every row is a group of its own, so a task holds as many groups as it
+    has rows.  The rows are therefore dealt to more and smaller partitions first;
+    the id takes part, so the copies of one expense lie in several.
     """
     keys = ["cost", "date", "category", "description"]
+    parts = PARTS_PER_READ * ledger.rdd.getNumPartitions()
     return (
-        ledger.groupBy(*keys)
+        ledger.repartition(parts, *keys, F.pmod("id", F.lit(SPREAD)))
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.min("id").alias("min_id"),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, sf_dir
+from ledgerflow import schema as S
 from ledgerflow.plans import reports, requests, tables
 
 CASES = [
@@ -113,3 +116,14 @@ def test_ledger_table_rules(spark):
         (7, float("inf")): "invalid_cost", (None, 1.0): "missing_required", (8, 0.001): None,
         (9, 99999999.99): None,
     }
+
+
+def test_duplicate_groups_are_formed_in_small_partitions(spark, capsys):
+    """Rows are dealt out before they are grouped, and copies in different partitions still meet."""
+    day = datetime.date(2024, 3, 1)
+    rows = [(k, 5.0 + k % 50, day, "Food", None if k % 2 else "Lunch") for k in range(100, 300)] + [(1, 1.0, day, "Food", "Once")]
+    groups = reports.duplicate_expense_groups(spark.createDataFrame(rows, S.LEDGER_SCHEMA).coalesce(1))
+    groups.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    found = {r.cost: (r.n, r.min_id, r.max_id) for r in groups.collect()}
+    assert found == {5.0 + k: (4, 100 + k, 250 + k) for k in range(50)}
