@@ -146,7 +146,7 @@ def good_turing(counts_of_counts: dict[int, int]) -> np.ndarray:
 def fit(docs: DataFrame) -> KatzModel:
     """Count the texts of ``docs`` and store the model; null texts are empty."""
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "ngrams")
-    # Nearly as many bigrams as tokens: packed columns take a third of a checkpoint's room.
+    # There can be nearly as many bigrams as tokens, so they are stored as packed columns.
     count_pairs(docs).write.parquet(f"{folder}/pairs")
     pairs = spark.read.schema("history long, word long, n long").parquet(f"{folder}/pairs")
     counts = reliable_checkpoint(pairs.groupBy("word").agg(F.sum("n").alias("total")))
