@@ -8,7 +8,10 @@ over the cluster by content:
    16-byte pieces.  Equal windows have equal anchors wherever they stand, so
    consecutive windows with one anchor form a passage, and passages whose
    anchor stands nowhere else are settled at once.
-2. Equal passages are merged.  The distinct ones that share an anchor are
+2. Equal passages are merged.  Most others share an anchor by chance, the more
+   the larger the corpus.  Passages that share a window also agree in half of it
+   before the anchor or behind it, so those that agree with none are settled too.
+   The distinct ones left that share an anchor are
    sorted together in a suffix array, built by two-stage sorting: only suffixes
    smaller than their successors are sorted directly, bucket scans induce the
    rest.  Neighbours in the array that agree in ``length`` bytes are repeats.
@@ -90,12 +93,36 @@ def anchors(data: np.ndarray, length: int) -> np.ndarray:
     return low
 
 
-def passages(column: pa.Array, length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...]]:
+def contexts(prefix: np.ndarray, begin: int, low: np.ndarray, place: np.ndarray, heads: np.ndarray, good: np.ndarray, length: int) -> pa.ListArray:
+    """For each ``good`` passage, hashes of what all its windows with much before the anchor, or with less, hold around it."""
+    half = (length - GRAM) // 2 + 1
+    marks = place.copy()
+    marks[heads] = True
+    first = np.flatnonzero(marks)
+    last = np.append(first[1:], len(low)) - 1
+    owner = np.cumsum(np.isin(first, heads, assume_unique=True)) - 1
+    first, last, owner = (x[good[owner]] for x in (first, last, owner))
+    spot = (low[first] & np.uint64((1 << 24) - 1)).astype(np.int64)
+    before, behind = spot - first >= half, spot - last < half
+    at = spot + begin
+    hashes = np.zeros((len(first), 2), np.uint64)
+    hashes[before, 0] = span_hash(prefix, at[before] - half, at[before] + GRAM)
+    hashes[behind, 1] = span_hash(prefix, at[behind], at[behind] + length - half + 1)
+    # In periodic text one context follows itself again and again.
+    again = np.zeros((len(first), 2), bool)
+    again[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])[:, None]
+    wanted = np.stack((before, behind), axis=1) & ~again
+    sizes = np.bincount(owner, wanted.sum(axis=1), len(heads))[good].astype(np.int32)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), (hashes[wanted] >> np.uint64(32)).astype(np.uint32).view(np.int32))
+
+
+def passages(column: pa.Array, length: int = LENGTH) -> Iterator[tuple[np.ndarray | pa.ListArray, ...]]:
     """Cut texts into passages: runs of window starts with one anchor.
 
     Yields arrays row, start, starts (how many windows begin there), anchor,
-    places (how often the anchor stands there) and content (a hash of the
-    passage's bytes).  Equal windows have equal anchors wherever they stand.
+    places (how often the anchor stands there), content (a hash of the
+    passage's bytes) and contexts (a list of hashes each).  Equal windows have
+    equal anchors wherever they stand, and their passages have a context in common.
     """
     for lo, hi, data, offsets in blocks(column):
         n = len(data)
@@ -120,9 +147,10 @@ def passages(column: pa.Array, length: int = LENGTH) -> Iterator[tuple[np.ndarra
                 sizes = np.diff(np.append(heads, len(low)))
             places = np.add.reduceat(place, heads, dtype=np.int64) + ~place[heads]
             good = inside[heads]
+            around = contexts(prefix, begin, low, place, heads, good, length)
             heads, sizes, places = heads[good], sizes[good], places[good]
             at = here[heads]
-            yield row_of[at] + lo, at - offsets[row_of[at]], sizes, value[heads].astype(np.int64), places, span_hash(prefix, at, at + sizes + length - 1).view(np.int64)
+            yield row_of[at] + lo, at - offsets[row_of[at]], sizes, value[heads].astype(np.int64), places, span_hash(prefix, at, at + sizes + length - 1).view(np.int64), around
 
 
 class SuffixArray:
@@ -270,14 +298,26 @@ def find_passages(docs: DataFrame, length: int, words: int | None) -> DataFrame:
             text = batch.column("text")
             found = ((0, False, p) for p in passages(text, length))
             coded_found = ((lo, True, p) for lo, part in coded(text) for p in passages(part, words * WORD_BYTES)) if words else ()
-            for lo, worded, (row, start, starts, anchor, places, content) in chain(found, coded_found):
+            for lo, worded, (row, start, starts, anchor, places, content, around) in chain(found, coded_found):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(row + lo)), pa.array(np.full(len(row), worded)), pa.array(start.astype(np.int32)),
-                     pa.array(starts.astype(np.int32)), pa.array(anchor), pa.array(places.astype(np.int32)), pa.array(content)],
-                    ["doc_id", "worded", "start", "starts", "anchor", "places", "content"],
+                     pa.array(starts.astype(np.int32)), pa.array(anchor), pa.array(places.astype(np.int32)), pa.array(content), around],
+                    ["doc_id", "worded", "start", "starts", "anchor", "places", "content", "contexts"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, worded boolean, start int, starts int, anchor long, places int, content long")
+    schema = "doc_id long, worded boolean, start int, starts int, anchor long, places int, content long, contexts array<int>"
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
+
+
+def with_partners(texts: DataFrame) -> DataFrame:
+    """The distinct passages that may share a window with another one, or hold one twice, and ``n``, how many of them share the anchor."""
+    key, spot = ["anchor", "worded"], ["doc_id", "start", "starts", "copies"]
+    around = texts.select(*key, *spot, F.explode("contexts").alias("context"))
+    common = around.groupBy(*key, "context").agg(F.count("*").alias("size")).where("size > 1").drop("size")
+    meeting = around.join(common, [*key, "context"]).select(*key, *spot)
+    periodic = texts.where("places > 1 and copies = 1").select(*key, *spot)
+    kept = stored(meeting.unionByName(periodic).distinct())
+    return kept.join(kept.groupBy(*key).agg(F.count("*").alias("n")), key)
 
 
 def take_pieces(packed: DataFrame, wanted: DataFrame, length: int, word_length: int) -> DataFrame:
@@ -372,18 +412,18 @@ def repeated_spans(docs: DataFrame, packed: DataFrame, length: int, words: int |
     shared = every.groupBy(*key).agg(
         F.sum("places").alias("places"), F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed")
     )
-    shared = shared.where("places > 1").select(*key, "mixed", "n", (F.col("places") > F.col("n")).alias("periodic"))
-    found = stored(every.drop("places").join(shared, key))
+    shared = shared.where("places > 1").select(*key, "mixed", (F.col("places") > F.col("n")).alias("periodic"))
+    found = stored(every.join(shared, key))
 
     texts = found.groupBy(*key, "content").agg(
         F.min(F.struct("doc_id", "start", "starts")).alias("first"), F.count("*").alias("copies"),
-        F.first("mixed").alias("mixed"), F.first("periodic").alias("periodic"), F.first("n").alias("n"),
+        *[F.first(c).alias(c) for c in ("mixed", "periodic", "places", "contexts")],
     )
-    texts = stored(texts.select(*key, "content", "first.*", "copies", "mixed", "periodic", "n"))
+    texts = stored(texts.select(*key, "content", "first.*", "copies", "mixed", "periodic", "places", "contexts"))
     copied = texts.where("copies > 1").select(*key, "content")
     whole = found.join(copied, [*key, "content"], "left_semi").select("doc_id", "start", "starts", "worded")
 
-    wanted = texts.where("mixed or (periodic and copies = 1)")
+    wanted = stored(with_partners(texts.where("mixed or (periodic and copies = 1)")))
     fits = F.col("n") <= PASSAGES_PER_ARRAY
     pieces = take_pieces(packed, wanted.where(fits), length, word_length).withColumn("part", F.lit(0).cast("long"))
     found_alone = None

@@ -192,6 +192,16 @@ def test_repeated_words_match_brute_force(spark, monkeypatch):
         assert rows[k].text.split() == [w for w, g in zip(own, gone, strict=True) if not g]
 
 
+def test_passages_that_share_only_an_anchor_are_not_sorted(spark, monkeypatch):
+    """A common phrase, far shorter than the length, is an anchor of many texts; their bytes are not compared."""
+    asked, take = [], repeats.take_pieces
+    monkeypatch.setattr(repeats, "take_pieces", lambda packed, wanted, *sizes: asked.append(wanted.count()) or take(packed, wanted, *sizes))
+    phrase = " ".join(words(1, 6))[:34]
+    texts = [" ".join([*words(k, 12), phrase, *words(k + 100, 12)]) for k in range(2, 60)]
+    rows = repeats.remove_repeats(documents(spark, texts), 60).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(texts)) and sum(asked) == 0
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     syllables = {"aa": ["ka", "to", "mi"], "bb": ["schu", "ver", "ung"], "cc": ["eau", "oi", "qué"]}
