@@ -144,3 +144,12 @@ def test_summary_answers_match_text_periods(spark):
         assert answer.status == "ok"
         assert [e.category for e in answer.category_totals] == sorted(totals)
         assert abs(answer.overall_total - float(sum(totals.values(), Decimal(0)))) < 1e-6
+
+
+def test_stored_requests_leave_their_bodies_behind(spark):
+    """The body is made up for the test."""
+    body = '{"cost": "2.5", "date": "2024-03-09", "category": "Food", "description": "tea"}'
+    posts = spark.createDataFrame([(1, None, body)], "seq BIGINT, received_at TIMESTAMP, body STRING")
+    kept = P.judged(P.parse_posts(posts))
+    assert not {"body", "cost_text", "date_text"} & set(kept.columns)
+    assert [(r.seq, r.cost, r.description) for r in P.post_inserts(kept).collect()] == [(1, 2.5, "tea")]
