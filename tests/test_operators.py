@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import asof, sequence
+from ledgerflow.operators import asof, matching, sequence
 from ledgerflow.plans.changes import lifetimes, spread
 
 
@@ -77,3 +77,16 @@ def test_asof_deals_out_keys_that_share_one_seq(spark):
     blocks = asof._blocked(events, queries, ["k"], ["v"], ["q"], 8).groupBy("_block").count().collect()
     assert max(r["count"] for r in blocks) < 3000
     assert asof.asof_last(events, queries, ["k"], "v", ["q"], 8).where("v = q").count() == 4000
+
+
+def test_rows_without_a_partner_are_told_apart(spark):
+    rows = spark.range(50_000).select(F.when(F.col("id") > 0, F.col("id") * 10**12).alias("id"), F.lit("x").alias("name"))
+    keys = rows.where("id % 7000000000000 = 0 and id < 9000000000000000").select("id").union(spark.range(3))
+    marked = matching.may_match(rows, keys, "id")
+    partners = marked.join(keys, "id", "left_semi")
+    assert partners.where("not _may").count() == 0
+    assert marked.where("_may").count() - partners.count() < 5_000
+    found = matching.matching(rows, keys, "id")
+    assert found.columns == rows.columns
+    assert sorted(r.id for r in found.collect()) == [i * 7 * 10**12 for i in range(1, 1286)]
+    assert matching.matching(rows, keys.limit(0), "id").count() == 0
